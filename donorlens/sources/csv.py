@@ -17,12 +17,12 @@ from pyspark.sql.types import StructType
 def read_csv_by_name(spark: SparkSession, paths: str | Iterable[str], schema: StructType) -> DataFrame:
     """Read header CSV files, then select ``schema``'s columns by name and cast them.
 
-    All files passed together must share one header line.  Empty fields read
-    as null.  A declared column that is missing from the header raises.
+    All files passed together must share one header line.  Empty fields, and
+    fields that do not parse as the declared type, read as null.  A declared column that is missing from the header raises.
     """
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.option("header", True).option("inferSchema", False).csv(list(paths))
     return raw.select(
-        [F.col(f"`{field.name}`").cast(field.dataType).alias(field.name) for field in schema.fields]
+        [F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name) for field in schema.fields]
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.bands import age_group, band_labels
 from donorlens.functions.numbers import rounded_percent
-from donorlens.operators.lifecycle import BY_DONOR, donor_year_counts, with_first_year
+from donorlens.operators.lifecycle import by_donor, donor_year_counts, with_first_year
 
 RETENTION_COLUMNS = ["cohort_year", "years_since", "cohort_size", "retained", "pct"]
 
@@ -69,7 +69,7 @@ def cohort_retention_sweep(visits: DataFrame, thresholds: Sequence[int] = (1, 3,
 
     One pass: every donor-year is tested against every threshold.
     """
-    active = donor_year_counts(visits).withColumn("active_years", F.collect_set("year").over(BY_DONOR))
+    active = donor_year_counts(visits).withColumn("active_years", F.collect_set("year").over(by_donor()))
     members = active.withColumn("min_visits", F.explode(F.array(*[F.lit(int(k)) for k in thresholds]))).where(
         F.col("donation_count") >= F.col("min_visits")
     )
@@ -121,7 +121,7 @@ def cohort_retention_by_age(visits: DataFrame, min_visits: int = 1) -> DataFrame
         visits.where(F.col("donor_id").isNotNull())
         .groupBy("donor_id", F.year("visit_date").alias("year"))
         .agg(F.count(F.lit(1)).alias("donation_count"), F.min("birth_date").alias("birth_year"))
-        .withColumn("active_years", F.collect_set("year").over(BY_DONOR))
+        .withColumn("active_years", F.collect_set("year").over(by_donor()))
         .withColumn("age_group", age_group((F.col("year") - F.col("birth_year")).cast("int"), "seven"))
     )
     counts = (

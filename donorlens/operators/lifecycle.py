@@ -25,7 +25,11 @@ from pyspark.sql import functions as F
 from donorlens.functions.dates import in_year
 from donorlens.functions.numbers import percent
 
-BY_DONOR = Window.partitionBy("donor_id")
+
+def by_donor() -> Window:
+    """Window over one donor's rows of an already reduced table."""
+    return Window.partitionBy("donor_id")
+
 
 # Runs longer than this many identical rows are split into chunks of this
 # size, and the chunks are hashed over all tasks before being expanded.
@@ -53,7 +57,7 @@ def donor_year_counts(visits: DataFrame) -> DataFrame:
 
 def with_first_year(donor_years: DataFrame) -> DataFrame:
     """Add ``first_year``, the donor's earliest year, to a donor-year table."""
-    return donor_years.withColumn("first_year", F.min("year").over(BY_DONOR))
+    return donor_years.withColumn("first_year", F.min("year").over(by_donor()))
 
 
 def same_day_runs(visits: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def same_day_runs(visits: DataFrame) -> DataFrame:
       year, nulls first).  The run's other copies follow that first copy, so
       their previous visit is the same day.
     """
-    ordered = BY_DONOR.orderBy("visit_date", F.col("birth_date").asc_nulls_first())
+    ordered = by_donor().orderBy("visit_date", F.col("birth_date").asc_nulls_first())
     return (
         known_donors(visits)
         .groupBy("donor_id", "visit_date", "birth_date")
@@ -76,8 +80,8 @@ def same_day_runs(visits: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "lead_previous_date": F.lag("visit_date").over(ordered),
-                "first_date": F.min("visit_date").over(BY_DONOR),
-                "last_date": F.max("visit_date").over(BY_DONOR),
+                "first_date": F.min("visit_date").over(by_donor()),
+                "last_date": F.max("visit_date").over(by_donor()),
             }
         )
     )
@@ -173,7 +177,7 @@ def donor_status(visits: DataFrame) -> DataFrame:
         known_donors(visits)
         .groupBy("donor_id", "visit_date", "birth_date")
         .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("first_donation_year", F.year(F.min("visit_date").over(BY_DONOR)))
+        .withColumn("first_donation_year", F.year(F.min("visit_date").over(by_donor())))
     )
     rows = expand_runs(runs)
     year = F.year("visit_date")
@@ -278,7 +282,7 @@ def first_return_share(visits: DataFrame, horizons: Sequence[int] = (1, 2, 3)) -
         known_donors(visits)
         .select("donor_id", "visit_date")
         .distinct()
-        .withColumn("first_date", F.min("visit_date").over(BY_DONOR))
+        .withColumn("first_date", F.min("visit_date").over(by_donor()))
         .groupBy("donor_id", "first_date")
         .agg(F.min(F.when(F.col("visit_date") > F.col("first_date"), F.col("visit_date"))).alias("second_date"))
     )

@@ -97,14 +97,19 @@ def expand_runs(
 
     A run is cut into chunks of at most ``chunk`` rows and the chunks are
     hash-partitioned before they are expanded, so a run holding a large
-    share of the log is expanded by many tasks instead of one.
+    share of the log is expanded by many tasks instead of one.  The chunk
+    rows are tiny, so the shuffle gets an explicit partition count
+    (``spark.sql.shuffle.partitions``): adaptive execution would otherwise
+    coalesce it into a few partitions and put the expansion back on one task.
     """
+    spark = runs.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = F.col(copies)
     start = F.col("_chunk") * F.lit(chunk) + F.lit(1)
     end = F.least(F.col("_chunk") * F.lit(chunk) + F.lit(chunk), n)
     return (
         runs.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk))))
-        .repartition(*spread_by, "_chunk")
+        .repartition(partitions, *spread_by, "_chunk")
         .withColumn("copy_index", F.explode(F.sequence(start, end)))
         .drop("_chunk")
     )

@@ -26,3 +26,30 @@ def read_csv_by_name(spark: SparkSession, paths: str | Iterable[str], schema: St
     return raw.select(
         [F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name) for field in schema.fields]
     )
+
+
+def csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the ``*.csv`` files directly inside ``folder`` (listed by Spark; file metadata only)."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.csv")
+        .load(folder)
+        .select("path")
+    )
+    return sorted(row["path"] for row in listing.collect())
+
+
+def read_csv_tables(spark: SparkSession, folder: str, schemas: dict[str, StructType]) -> dict[str, DataFrame]:
+    """Every ``<name>.csv`` file of a folder as a lazy table keyed by ``name``.
+
+    Files whose name has a declared schema are selected by name and cast;
+    other files are read with every header column as text.
+    """
+    tables: dict[str, DataFrame] = {}
+    for path in csv_files(spark, folder):
+        name = path.rstrip("/").rsplit("/", 1)[-1][: -len(".csv")]
+        if name in schemas:
+            tables[name] = read_csv_by_name(spark, path, schemas[name])
+        else:
+            tables[name] = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return tables

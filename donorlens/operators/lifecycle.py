@@ -342,3 +342,21 @@ def frequent_donors_per_year(visits: DataFrame, min_visits: int = 6) -> DataFram
         )
         .withColumn("pct", percent(F.col("frequent"), F.col("donors")))
     )
+
+
+def donor_reactivation(visits: DataFrame) -> DataFrame:
+    """Per year, donors who came back after skipping at least one whole calendar year.
+
+    A donor is reactivated in year Y when it visits in Y, has visited
+    before, and its previous visit year is Y - 2 or earlier.  Every year
+    with a donor appears, with 0 when nobody was reactivated; ``pct`` is the
+    share of that year's donors.
+    """
+    years = donor_year_counts(visits).select("donor_id", "year")
+    previous = F.lag("year").over(by_donor().orderBy("year"))
+    flagged = years.withColumn("reactivated", (F.col("year") - previous) >= 2)
+    return (
+        flagged.groupBy("year")
+        .agg(F.count_if(F.col("reactivated")).alias("reactivated"), F.count(F.lit(1)).alias("donors"))
+        .withColumn("pct", percent(F.col("reactivated"), F.col("donors")))
+    )

@@ -193,3 +193,45 @@ def facility_year_totals(donations: DataFrame, newdonors: DataFrame) -> DataFram
         zero_if_null(F.col("donations")).cast("bigint").alias("donations"),
         zero_if_null(F.col("new_donors")).cast("bigint").alias("new_donors"),
     ).withColumn("new_share_pct", percent(F.col("new_donors"), F.col("donations")))
+
+
+# Blood-group columns of the state table and the group each one counts.
+BLOOD_GROUPS = (("blood_a", "A"), ("blood_b", "B"), ("blood_o", "O"), ("blood_ab", "AB"))
+
+
+def blood_group_mix(daily_groups: DataFrame, lo: int = 2019, hi: int = 2024, total: str = TOTAL_LABEL) -> DataFrame:
+    """National donations per year and blood group over ``lo``..``hi``, with each group's share of the year.
+
+    Reads the national rows' blood-group columns; null counts sum as 0.
+    The share is of the sum over the four groups, null when that is 0.
+    """
+    per_year = (
+        national_rows(daily_groups, total)
+        .where(in_years("date", lo, hi))
+        .groupBy(F.year("date").alias("year"))
+        .agg(*[_sum0(c).alias(c) for c, _ in BLOOD_GROUPS])
+    )
+    long = per_year.select(
+        "year",
+        F.explode(F.array(*[F.struct(F.lit(g).alias("blood_group"), F.col(c).alias("donations")) for c, g in BLOOD_GROUPS])).alias("g"),
+    ).select("year", "g.blood_group", "g.donations")
+    year_total = F.sum("donations").over(Window.partitionBy("year"))
+    return long.withColumn("share_pct", percent(F.col("donations"), year_total))
+
+
+def facility_activity(donations: DataFrame) -> DataFrame:
+    """Per facility: first and last reporting day, days reported, total and mean daily donations.
+
+    Facility text is exact.  Repeated and re-sent rows all count towards the
+    total; a day counts once towards ``report_days``.
+    """
+    return (
+        donations.groupBy("hospital")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count_distinct("date").alias("report_days"),
+            _sum0("daily").alias("total_donations"),
+        )
+        .withColumn("mean_daily", F.try_divide(F.col("total_donations").cast("double"), F.col("report_days")))
+    )

@@ -22,6 +22,18 @@ DONATIONS_STATE = StructType(
     ]
 )
 
+# The same table with its donations split by blood group, for the blood
+# group analyses only.
+DONATIONS_STATE_GROUPS = StructType(
+    [
+        *DONATIONS_STATE.fields,
+        StructField("blood_a", LongType()),
+        StructField("blood_b", LongType()),
+        StructField("blood_o", LongType()),
+        StructField("blood_ab", LongType()),
+    ]
+)
+
 # The published new-donor count per state is hand-edited text; it is parsed
 # leniently where it is used, never at load.
 NEWDONORS_STATE = StructType(

@@ -126,3 +126,8 @@ def test_expand_runs_splits_long_runs(spark):
     assert rows.count() == 10_001
     assert rows.where("copy_index = 1").count() == 1
     assert rows.select("copy_index").distinct().count() == 10_001
+
+
+def test_donor_reactivation(visits):
+    got = {r.year: (r.reactivated, r.donors) for r in lifecycle.donor_reactivation(visits).collect()}
+    assert got == {2019: (0, 8), 2020: (0, 5), 2021: (0, 2), 2022: (5, 5)}

@@ -162,3 +162,29 @@ def test_empty_inputs_keep_schema(spark, daily):
     assert cohorts.cohort_retention(empty_visits).count() == 0
     assert lifecycle.visit_gaps(empty_visits).columns[-1] == "years_between_visits"
     assert lifecycle.return_rate(empty_visits).collect()[0].rate is None
+
+
+def test_blood_group_mix(spark):
+    # Made-up national rows split by blood group.
+    rows = [
+        (D("2023-01-01"), "ALL", 10, 4, 3, 2, 1),
+        (D("2023-01-02"), "ALL", 6, 1, 1, None, 4),
+        (D("2023-01-02"), "North", 6, 1, 1, 2, 2),
+        (D("2024-01-01"), "ALL", 0, 0, 0, 0, 0),
+    ]
+    from donorlens.sources.schemas import DONATIONS_STATE_GROUPS
+
+    df = spark.createDataFrame(rows, DONATIONS_STATE_GROUPS)
+    got = {(r.year, r.blood_group): (r.donations, r.share_pct) for r in trends.blood_group_mix(df, 2023, 2024, "ALL").collect()}
+    assert got[(2023, "A")] == (5, 31.25) and got[(2023, "O")] == (2, 12.5) and got[(2023, "AB")] == (5, 31.25)
+    assert got[(2024, "B")] == (0, None) and len(got) == 8
+
+
+def test_facility_activity(spark):
+    # Made-up facility rows, one day sent twice.
+    df = spark.createDataFrame(
+        [(D("2023-01-01"), "Unit A", 4), (D("2023-01-01"), "Unit A", 2), (D("2023-01-05"), "Unit A", None), (D("2023-02-01"), "Unit B", 0)],
+        "date date, hospital string, daily bigint",
+    )
+    got = {r.hospital: (r.first_date, r.last_date, r.report_days, r.total_donations, r.mean_daily) for r in trends.facility_activity(df).collect()}
+    assert got == {"Unit A": (D("2023-01-01"), D("2023-01-05"), 2, 6, 3.0), "Unit B": (D("2023-02-01"), D("2023-02-01"), 1, 0, 0.0)}

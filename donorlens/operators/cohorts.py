@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.bands import age_group, band_labels
 from donorlens.functions.numbers import rounded_percent
-from donorlens.operators.lifecycle import by_donor, donor_year_counts, with_first_year
+from donorlens.operators.lifecycle import by_donor, donor_year_counts, donor_years_with_first
 
 RETENTION_COLUMNS = ["cohort_year", "years_since", "cohort_size", "retained", "pct"]
 
@@ -103,7 +103,7 @@ def first_year_cohort_retention(visits: DataFrame) -> DataFrame:
 
     Each donor is in exactly one cohort, its first year over the whole log.
     """
-    donor_years = with_first_year(donor_year_counts(visits))
+    donor_years = donor_years_with_first(visits)
     counts = donor_years.groupBy(
         F.col("first_year").alias("cohort_year"), (F.col("year") - F.col("first_year")).alias("years_since")
     ).agg(F.count(F.lit(1)).alias("retained"))

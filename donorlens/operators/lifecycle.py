@@ -129,9 +129,28 @@ def donor_lifespan(visits: DataFrame) -> DataFrame:
     ).withColumn("years_active", F.col("last_year") - F.col("first_year"))
 
 
+def donor_active_years(visits: DataFrame) -> DataFrame:
+    """One row per donor with ``years``, the sorted calendar years it visited in.
+
+    ``collect_set`` is aggregated map-side, so each task ships one small set
+    per donor and the log is shuffled once, by donor; a set holds at most
+    the number of years in the log.
+    """
+    return known_donors(visits).groupBy("donor_id").agg(
+        F.array_sort(F.collect_set(F.year("visit_date"))).alias("years")
+    )
+
+
+def donor_years_with_first(visits: DataFrame) -> DataFrame:
+    """(donor_id, year, first_year) for every year a donor visited in."""
+    return donor_active_years(visits).select(
+        "donor_id", F.explode("years").alias("year"), F.element_at("years", 1).alias("first_year")
+    )
+
+
 def first_time_donors(visits: DataFrame) -> DataFrame:
     """Number of donors whose earliest visit in the log falls in each year."""
-    first = donor_year_counts(visits).groupBy("donor_id").agg(F.min("year").alias("year"))
+    first = known_donors(visits).groupBy("donor_id").agg(F.year(F.min("visit_date")).alias("year"))
     return first.groupBy("year").agg(F.count(F.lit(1)).alias("new_donors"))
 
 
@@ -146,29 +165,32 @@ def returning_donors_per_year(visits: DataFrame) -> DataFrame:
     Years without a returning donor, the log's first year among them, are absent.
     """
     return (
-        with_first_year(donor_year_counts(visits))
+        donor_years_with_first(visits)
         .where(F.col("year") > F.col("first_year"))
         .groupBy("year")
         .agg(F.count(F.lit(1)).alias("donors"))
     )
 
 
-def new_vs_returning_from_donor_years(donor_years: DataFrame) -> DataFrame:
-    """Distinct new and returning donors per year from a (donor_id, year) table."""
-    tagged = with_first_year(donor_years.select("donor_id", "year"))
+def _count_new_and_returning(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy("year").agg(
         F.count_if(F.col("year") == F.col("first_year")).alias("new_donors"),
         F.count_if(F.col("year") > F.col("first_year")).alias("returning_donors"),
     )
 
 
+def new_vs_returning_from_donor_years(donor_years: DataFrame) -> DataFrame:
+    """Distinct new and returning donors per year from a (donor_id, year) table."""
+    return _count_new_and_returning(with_first_year(donor_years.select("donor_id", "year")))
+
+
 def new_vs_returning(visits: DataFrame) -> DataFrame:
     """Distinct new and returning donors per year, both always present and zero-filled.
 
     A donor is new in the year of its first visit over the whole log and
     returning in every later year, so new + returning = donors that year.
     """
-    return new_vs_returning_from_donor_years(donor_year_counts(visits))
+    return _count_new_and_returning(donor_years_with_first(visits))
 
 
 def donor_status(visits: DataFrame) -> DataFrame:
@@ -281,15 +303,12 @@ def first_return_share(visits: DataFrame, horizons: Sequence[int] = (1, 2, 3)) -
 
     A donor returned within h when it has a visit on a later day than its
     first visit F and no later than F + 365 * h days; a second row on F
-    itself does not count.
+    itself does not count.  Each donor's set of visit days (bounded by the
+    calendar) is gathered map-side, so the log is shuffled once.
     """
-    per_donor = (
-        known_donors(visits)
-        .select("donor_id", "visit_date")
-        .distinct()
-        .withColumn("first_date", F.min("visit_date").over(by_donor()))
-        .groupBy("donor_id", "first_date")
-        .agg(F.min(F.when(F.col("visit_date") > F.col("first_date"), F.col("visit_date"))).alias("second_date"))
+    days = known_donors(visits).groupBy("donor_id").agg(F.array_sort(F.collect_set("visit_date")).alias("days"))
+    per_donor = days.select(
+        F.element_at("days", 1).alias("first_date"), F.get("days", 1).alias("second_date")
     )
     counts = per_donor.agg(
         F.count(F.lit(1)).alias("donors"),
@@ -312,10 +331,8 @@ def visit_days_per_donor(visits: DataFrame) -> DataFrame:
     """Number of distinct days on which each donor visited; same-day repeats count once."""
     return (
         known_donors(visits)
-        .select("donor_id", "visit_date")
-        .distinct()
         .groupBy("donor_id")
-        .agg(F.count(F.lit(1)).alias("visit_days"))
+        .agg(F.size(F.collect_set("visit_date")).cast("bigint").alias("visit_days"))
     )
 
 

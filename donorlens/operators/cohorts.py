@@ -168,7 +168,20 @@ def cohort_interpretation(
     spark = retention.sparkSession
     ask = spark.createDataFrame([(year, n, min_visits)], "cohort_year int, years_since int, min_visits int")
     cell = retention.select("cohort_year", "years_since", "pct")
-    joined = ask.join(cell, ["cohort_year", "years_since"], "left")
+    return _sentences(ask.join(cell, ["cohort_year", "years_since"], "left"))
+
+
+def sweep_interpretations(sweep: DataFrame, year: int, n: int, thresholds: Sequence[int]) -> DataFrame:
+    """The cell (year, n) of every threshold of a retention sweep as a sentence, one row per threshold."""
+    spark = sweep.sparkSession
+    ask = spark.createDataFrame(
+        [(year, n, int(k)) for k in thresholds], "cohort_year int, years_since int, min_visits int"
+    )
+    cells = sweep.select("min_visits", "cohort_year", "years_since", "pct")
+    return _sentences(ask.join(cells, ["min_visits", "cohort_year", "years_since"], "left"))
+
+
+def _sentences(joined: DataFrame) -> DataFrame:
     sentence = F.format_string(
         "%d%% of donors who gave at least %d times in %d came back in %d",
         F.col("pct"),

@@ -17,8 +17,9 @@ from donorlens.operators.lifecycle import known_donors, run_gap_weights, same_da
 
 
 def band_table(spark: SparkSession, preset: str) -> DataFrame:
-    """The labels of a preset, one row each, in a column ``age_group``."""
-    return spark.createDataFrame([(label,) for label in band_labels(preset)], "age_group string")
+    """The labels of a preset, one row each, in a column ``age_group`` (built JVM-side from literals)."""
+    labels = F.array(*[F.lit(label) for label in band_labels(preset)])
+    return spark.range(1).select(F.explode(labels).alias("age_group"))
 
 
 def age_bands(visits: DataFrame, preset: str = "seven") -> DataFrame:

@@ -49,10 +49,16 @@ def gap_histogram(visits: DataFrame) -> DataFrame:
     repeat is a gap of 0.
     """
     runs = run_gap_weights(same_day_runs(visits)).where(F.year("visit_date") > F.year("first_date"))
-    year = F.year("visit_date").alias("year")
-    leads = runs.select(year, F.col("lead_gap").alias("gap"), F.lit(1).cast("bigint").alias("weight"))
-    repeats = runs.where(F.col("zero_gaps") > 0).select(year, F.lit(0).alias("gap"), F.col("zero_gaps").alias("weight"))
-    return leads.unionByName(repeats).groupBy("year", "gap").agg(F.sum("weight").alias("weight"))
+    both = F.array(
+        F.struct(F.col("lead_gap").alias("gap"), F.lit(1).cast("bigint").alias("weight")),
+        F.struct(F.lit(0).alias("gap"), F.col("zero_gaps").alias("weight")),
+    )
+    return (
+        runs.select(F.year("visit_date").alias("year"), F.explode(both).alias("g"))
+        .where(F.col("g.weight") > 0)
+        .groupBy("year", F.col("g.gap").alias("gap"))
+        .agg(F.sum("g.weight").alias("weight"))
+    )
 
 
 def approx_gap_quantiles(visits: DataFrame, quantiles: Sequence[float] = (0.5, 0.9)) -> DataFrame:

@@ -165,22 +165,27 @@ def cohort_interpretation(
     retention: DataFrame, year: int = 2023, n: int = 1, min_visits: int = 1
 ) -> DataFrame:
     """One retention cell as a sentence, or a not-available text outside the triangle."""
-    spark = retention.sparkSession
-    ask = spark.createDataFrame([(year, n, min_visits)], "cohort_year int, years_since int, min_visits int")
+    ask = _asked_cells(retention.sparkSession, year, n, [min_visits])
     cell = retention.select("cohort_year", "years_since", "pct")
     return _sentences(ask.join(cell, ["cohort_year", "years_since"], "left"))
 
 
 def sweep_interpretations(sweep: DataFrame, year: int, n: int, thresholds: Sequence[int]) -> DataFrame:
     """The cell (year, n) of every threshold of a retention sweep as a sentence, one row per threshold."""
-    spark = sweep.sparkSession
-    ask = spark.createDataFrame(
-        [(year, n, int(k)) for k in thresholds], "cohort_year int, years_since int, min_visits int"
-    )
+    ask = _asked_cells(sweep.sparkSession, year, n, thresholds)
     cells = sweep.select("min_visits", "cohort_year", "years_since", "pct")
     return _sentences(ask.join(cells, ["min_visits", "cohort_year", "years_since"], "left"))
 
 
+def _asked_cells(spark, year: int, n: int, thresholds: Sequence[int]) -> DataFrame:
+    """One row per threshold asking for the cell (year, n)."""
+    return spark.range(1).select(
+        F.lit(year).cast("int").alias("cohort_year"),
+        F.lit(n).cast("int").alias("years_since"),
+        F.explode(F.array(*[F.lit(int(k)) for k in thresholds])).alias("min_visits"),
+    )
+
+
 def _sentences(joined: DataFrame) -> DataFrame:
     sentence = F.format_string(
         "%d%% of donors who gave at least %d times in %d came back in %d",

@@ -60,7 +60,7 @@ def with_first_year(donor_years: DataFrame) -> DataFrame:
     return donor_years.withColumn("first_year", F.min("year").over(by_donor()))
 
 
-def same_day_runs(visits: DataFrame) -> DataFrame:
+def same_day_runs(visits: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """Reduce the log to runs of identical rows, with each donor's visit order.
 
     One row per (donor_id, visit_date, birth_date) with:
@@ -71,17 +71,22 @@ def same_day_runs(visits: DataFrame) -> DataFrame:
       the donor's visits ordered by date (ties on one day ordered by birth
       year, nulls first).  The run's other copies follow that first copy, so
       their previous visit is the same day.
+
+    Rows without a donor id are left out unless ``keep_unknown``; kept, they
+    form runs of their own whose visit-order columns are null.
     """
     ordered = by_donor().orderBy("visit_date", F.col("birth_date").asc_nulls_first())
+    known = F.col("donor_id").isNotNull()
+    source = visits if keep_unknown else known_donors(visits)
     return (
-        known_donors(visits)
+        source
         .groupBy("donor_id", "visit_date", "birth_date")
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumns(
             {
-                "lead_previous_date": F.lag("visit_date").over(ordered),
-                "first_date": F.min("visit_date").over(by_donor()),
-                "last_date": F.max("visit_date").over(by_donor()),
+                "lead_previous_date": F.when(known, F.lag("visit_date").over(ordered)),
+                "first_date": F.when(known, F.min("visit_date").over(by_donor())),
+                "last_date": F.when(known, F.max("visit_date").over(by_donor())),
             }
         )
     )
@@ -230,10 +235,11 @@ def visit_gaps(visits: DataFrame, drop_first: bool = False) -> DataFrame:
     same-day repeat follows its twin, so it gets the same date and a gap of 0.
     ``days_between_visits`` is in days, ``years_between_visits`` in calendar
     years.  Rows without a donor id are kept with nulls in the four columns;
-    ``drop_first`` leaves out rows that have no previous visit.
+    ``drop_first`` leaves out rows that have no previous visit.  The log is
+    scanned once: rows without a donor id travel through the same runs.
     """
-    rows = expand_runs(same_day_runs(visits).drop("first_date", "last_date"))
-    prev = _previous_date()
+    rows = expand_runs(same_day_runs(visits, keep_unknown=not drop_first).drop("first_date", "last_date"))
+    prev = F.when(F.col("donor_id").isNotNull(), _previous_date())
     gapped = rows.select(
         "donor_id",
         "visit_date",
@@ -245,16 +251,7 @@ def visit_gaps(visits: DataFrame, drop_first: bool = False) -> DataFrame:
     )
     if drop_first:
         return gapped.where(F.col("previous_visit_date").isNotNull())
-    no_donor = visits.where(F.col("donor_id").isNull()).select(
-        "donor_id",
-        "visit_date",
-        "birth_date",
-        F.lit(None).cast("date").alias("previous_visit_date"),
-        F.lit(None).cast("int").alias("days_between_visits"),
-        F.lit(None).cast("int").alias("previous_visit_year"),
-        F.lit(None).cast("int").alias("years_between_visits"),
-    )
-    return gapped.unionByName(no_donor)
+    return gapped
 
 
 def run_gap_weights(runs: DataFrame) -> DataFrame:

@@ -103,13 +103,19 @@ def reconcile_newdonor_totals(newdonors: DataFrame, total: str = TOTAL_LABEL) ->
 def missing_report_days(counts: DataFrame, entity: str = "state") -> DataFrame:
     """Days on which an entity (state or facility) sent no row, within its own first..last dates.
 
-    The calendar of each entity is generated from its span and anti-joined
-    with the days it reported; a row with a null count still counts as sent.
+    Each entity's set of reporting days is gathered with map-side partial
+    aggregation (a set holds at most one entry per calendar day, however
+    many rows the entity sent), then the days of its own calendar that are
+    not in the set are listed with a hash-based ``array_except``.  One scan,
+    one shuffle.  A row with a null count still counts as sent.
     """
-    sent = counts.select(F.col(entity).alias("entity"), "date").where(F.col("entity").isNotNull()).distinct()
-    spans = sent.groupBy("entity").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    calendar = spans.select("entity", F.explode(F.sequence("first", "last")).alias("date"))
-    return calendar.join(sent, ["entity", "date"], "left_anti")
+    sent = (
+        counts.where(F.col(entity).isNotNull())
+        .groupBy(F.col(entity).alias("entity"))
+        .agg(F.collect_set("date").alias("days"))
+    )
+    calendar = F.sequence(F.array_min("days"), F.array_max("days"))
+    return sent.select("entity", F.explode(F.array_except(calendar, F.col("days"))).alias("date"))
 
 
 def _year_grid(df: DataFrame, lo: int, hi: int) -> DataFrame:

@@ -66,13 +66,20 @@ def new_donors_by_year(newdonors: DataFrame, lo: int = 2019, hi: int = 2024, tot
     ``as_of`` is the latest national date over all years, taken before the
     year filter, and is the same on every row.
     """
-    national = national_rows(newdonors, total)
-    as_of = national.select(F.max("date")).scalar()
-    return (
-        national.where(in_years("date", lo, hi))
+    per_year = (
+        national_rows(newdonors, total)
         .groupBy(F.year("date").alias("year"))
-        .agg(zero_if_null(F.sum(lenient_count("total"))).cast("bigint").alias("new_donors"))
-        .withColumn("as_of", as_of)
+        .agg(
+            zero_if_null(F.sum(lenient_count("total"))).cast("bigint").alias("new_donors"),
+            F.max("date").alias("last_date"),
+        )
+    )
+    # One row per year: the latest date over all years is a window over a
+    # table bounded by the calendar.
+    return (
+        per_year.withColumn("as_of", F.max("last_date").over(Window.partitionBy()))
+        .where(F.col("year").between(lo, hi))
+        .select("year", "new_donors", "as_of")
     )
 
 
@@ -155,17 +162,13 @@ def new_donors_state_year(newdonors: DataFrame, lo: int = 2019, hi: int = 2024,
 
     Unreadable counts are skipped; a state-year without readable counts is 0.
     """
-    per_year = (
-        state_rows(newdonors, total)
-        .where(in_years("date", lo, hi))
-        .groupBy("state", F.year("date").alias("year"))
-        .agg(F.sum(lenient_count("total")).alias("new_donors"))
-    )
-    states = per_year.select("state").distinct()
-    grid = states.withColumn("year", F.explode(F.sequence(F.lit(lo), F.lit(hi))))
-    return grid.join(per_year, ["state", "year"], "left").select(
-        "state", "year", zero_if_null(F.col("new_donors")).cast("bigint").alias("new_donors")
+    parsed = state_rows(newdonors, total).where(in_years("date", lo, hi)).withColumn("_n", lenient_count("total"))
+    year = F.year("date")
+    per_state = parsed.groupBy("state").agg(
+        *[zero_if_null(F.sum(F.when(year == y, F.col("_n")))).cast("bigint").alias(str(y)) for y in range(lo, hi + 1)]
     )
+    cells = F.array(*[F.struct(F.lit(y).alias("year"), F.col(f"`{y}`").alias("new_donors")) for y in range(lo, hi + 1)])
+    return per_state.select("state", F.explode(cells).alias("c")).select("state", "c.year", "c.new_donors")
 
 
 def monthly_trend_by_state(daily: DataFrame, lo: int = 2019, hi: int = 2024, total: str = TOTAL_LABEL) -> DataFrame:

@@ -5,7 +5,9 @@ large share of all rows, and identical repeated rows may pile up on one day.
 No window here runs over a donor's raw rows.  The log is first reduced, with
 map-side partial aggregation, to
 
-* ``donor_year_counts``: one row per (donor, year), and
+* ``donor_year_counts``: one row per (donor, year);
+* ``donor_active_years``: one row per donor with its set of years, gathered
+  map-side so the log is shuffled once, by donor;
 * ``same_day_runs``: one row per (donor, date, birth year) with the number of
   identical copies,
 

@@ -3,17 +3,22 @@
 Each maintained table is a Structured Streaming aggregation in update mode:
 the state store keeps the running value per key, and every micro-batch
 emits the keys it changed.  The sink is an upsert log: the changed rows of
-micro-batch B are written to ``<table>/batch_id=B/`` (a replay rewrites the
-same folder), and the current table is the row of each key from its latest
-batch.  Writes cost only what changed; a reader compacts with one grouped
-``max_by``.  Late rows count fully: there is no watermark, because a visit
-months late still changes its day's or donor's totals.
+micro-batch B are written to ``<table>/log/batch_id=B/`` (a replay rewrites
+the same folder), and the current table is the row of each key from its
+latest batch.  Writes cost only what changed.  Every ``snapshot_every``
+batches the current table is written whole to ``<table>/snapshot/upto=B/``;
+a reader takes the latest snapshot plus the log batches after it (both
+pruned by partition) and keeps each key's latest row with one grouped
+``max_by``, so reads do not grow with the age of the stream.  Late rows
+count fully: there is no watermark, because a visit months late still
+changes its day's or donor's totals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,14 +27,58 @@ from donorlens.operators.lifecycle import new_vs_returning_from_donor_years
 from donorlens.sources.schemas import DONATIONS_STATE, VISITS
 
 
-def upsert_batch(changed: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows; a replay of the batch replaces them."""
-    changed.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={int(batch_id)}")
+SNAPSHOT_EVERY = 50
 
 
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current value of every key: the row from the key's latest micro-batch."""
-    log = spark.read.parquet(table)
+def upsert_batch(
+    changed: DataFrame,
+    table: str,
+    batch_id: int,
+    keys: Sequence[str],
+    values: Sequence[str],
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> None:
+    """Write one micro-batch's changed rows, and a snapshot every ``snapshot_every`` batches.
+
+    A replay of the batch rewrites the same folders with the same rows.
+    """
+    root = table.rstrip("/")
+    changed.select(*keys, *values).write.mode("overwrite").parquet(f"{root}/log/batch_id={int(batch_id)}")
+    if (int(batch_id) + 1) % snapshot_every == 0:
+        spark = changed.sparkSession
+        current_rows(spark, root, keys, values, upto=int(batch_id)).write.mode("overwrite").parquet(
+            f"{root}/snapshot/upto={int(batch_id)}"
+        )
+
+
+def _latest_snapshot(spark: SparkSession, root: str, upto: int | None) -> tuple[DataFrame | None, int]:
+    try:
+        snapshots = spark.read.parquet(f"{root}/snapshot")
+        if upto is not None:
+            snapshots = snapshots.where(F.col("upto") < upto)
+        newest = snapshots.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None, -1
+    if newest is None:
+        return None, -1
+    return snapshots.where(F.col("upto") == newest).drop("upto"), int(newest)
+
+
+def current_rows(
+    spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str], upto: int | None = None
+) -> DataFrame:
+    """The current value of every key: its row from the latest snapshot or later micro-batch.
+
+    With ``upto``, the table as it stood after micro-batch ``upto``.
+    """
+    root = table.rstrip("/")
+    snapshot, since = _latest_snapshot(spark, root, upto)
+    log = spark.read.parquet(f"{root}/log").where(F.col("batch_id") > since)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    log = log.select(*keys, *values, F.col("batch_id").cast("bigint").alias("batch_id"))
+    if snapshot is not None:
+        log = log.unionByName(snapshot.select(*keys, *values, F.lit(since).cast("bigint").alias("batch_id")))
     latest = F.max_by(F.struct(*values), "batch_id").alias("v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
@@ -57,18 +106,29 @@ def _file_stream(spark: SparkSession, source: str, schema: StructType, files_per
 
 
 def visits_per_day_stream(
-    spark: SparkSession, source: str, checkpoint: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    table: str,
+    files_per_batch: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep the number of visit rows per visit date as visit files arrive in ``source``."""
     counts = _file_stream(spark, source, VISITS, files_per_batch).groupBy("visit_date").agg(
         F.count(F.lit(1)).alias("visits")
     )
-    _run(counts, lambda batch, batch_id: upsert_batch(batch, table, batch_id), checkpoint)
-    return current_rows(spark, table, ["visit_date"], ["visits"])
+    keys, values = ["visit_date"], ["visits"]
+    _run(counts, lambda batch, batch_id: upsert_batch(batch, table, batch_id, keys, values, snapshot_every), checkpoint)
+    return current_rows(spark, table, keys, values)
 
 
 def donor_year_counts_stream(
-    spark: SparkSession, source: str, checkpoint: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    table: str,
+    files_per_batch: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep visit rows per (donor, year) as visit files arrive; rows without a donor id are left out."""
     counts = (
@@ -77,12 +137,18 @@ def donor_year_counts_stream(
         .groupBy("donor_id", F.year("visit_date").alias("year"))
         .agg(F.count(F.lit(1)).alias("donation_count"))
     )
-    _run(counts, lambda batch, batch_id: upsert_batch(batch, table, batch_id), checkpoint)
-    return current_rows(spark, table, ["donor_id", "year"], ["donation_count"])
+    keys, values = ["donor_id", "year"], ["donation_count"]
+    _run(counts, lambda batch, batch_id: upsert_batch(batch, table, batch_id, keys, values, snapshot_every), checkpoint)
+    return current_rows(spark, table, keys, values)
 
 
 def new_vs_returning_stream(
-    spark: SparkSession, source: str, checkpoint: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    table: str,
+    files_per_batch: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep distinct new and returning donors per year as visit files arrive.
 
@@ -100,13 +166,17 @@ def new_vs_returning_stream(
         .agg(F.count(F.lit(1)).alias("donation_count"))
     )
 
+    keys, values = ["donor_id", "year"], ["donation_count"]
+    yearly_values = ["new_donors", "returning_donors"]
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, donor_years_table, batch_id)
-        donor_years = current_rows(spark, donor_years_table, ["donor_id", "year"], ["donation_count"])
-        new_vs_returning_from_donor_years(donor_years).write.mode("overwrite").parquet(f"{yearly_table}/batch_id={int(batch_id)}")
+        upsert_batch(batch, donor_years_table, batch_id, keys, values, snapshot_every)
+        donor_years = current_rows(spark, donor_years_table, keys, values, upto=batch_id)
+        yearly = new_vs_returning_from_donor_years(donor_years)
+        upsert_batch(yearly, yearly_table, batch_id, ["year"], yearly_values, snapshot_every)
 
     _run(counts, on_batch, checkpoint)
-    return current_rows(spark, yearly_table, ["year"], ["new_donors", "returning_donors"]).where(
+    return current_rows(spark, yearly_table, ["year"], yearly_values).where(
         F.col("new_donors") + F.col("returning_donors") > 0
     )
 
@@ -118,6 +188,7 @@ def reconcile_totals_stream(
     table: str,
     total: str = "Veloria",
     files_per_batch: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep each day's national row checked against its states as count files arrive.
 
@@ -132,8 +203,9 @@ def reconcile_totals_stream(
             F.sum(F.when(is_total, F.col("daily"))).alias("reported_total"),
         )
     )
-    _run(sums, lambda batch, batch_id: upsert_batch(batch, table, batch_id), checkpoint)
-    current = current_rows(spark, table, ["date"], ["parts_sum", "reported_total"])
+    keys, values = ["date"], ["parts_sum", "reported_total"]
+    _run(sums, lambda batch, batch_id: upsert_batch(batch, table, batch_id, keys, values, snapshot_every), checkpoint)
+    current = current_rows(spark, table, keys, values)
     return current.select(
         "date",
         F.coalesce("parts_sum", F.lit(0)).cast("bigint").alias("parts_sum"),

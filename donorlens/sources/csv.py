@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 def read_csv_by_name(spark: SparkSession, paths: str | Iterable[str], schema: StructType) -> DataFrame:
     """Read header CSV files, then select ``schema``'s columns by name and cast them.
 
-    All files passed together must share one header line.  Empty fields, and
-    fields that do not parse as the declared type, read as null.  A declared column that is missing from the header raises.
+    Files passed together must share one header line; use
+    ``read_csv_files_by_name`` for files whose headers may differ.  Empty
+    fields, and fields that do not parse as the declared type, read as null.
+    A declared column that is missing from the header raises.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -28,6 +30,37 @@ def read_csv_by_name(spark: SparkSession, paths: str | Iterable[str], schema: St
     )
 
 
+def header_line(spark: SparkSession, path: str) -> str:
+    """The first line of one file, read through the Hadoop file system (only that line is read)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hadoop_path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    return (line or "").lstrip("\ufeff")
+
+
+def read_csv_files_by_name(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
+    """Read header CSV files whose column order or extra columns may differ from file to file.
+
+    Files are grouped by their header line (one short read per file) and each
+    group is read on its own, so every file binds its columns by its own
+    header; the groups are then unioned.
+    """
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        groups.setdefault(header_line(spark, path), []).append(path)
+    parts = [read_csv_by_name(spark, sorted(files), schema) for _, files in sorted(groups.items())]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def csv_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the ``*.csv`` files directly inside ``folder`` (listed by Spark; file metadata only)."""
     listing = (

@@ -3,8 +3,8 @@
 The landing folder is watched by a Structured Streaming ``binaryFile``
 source that lists only file paths (file contents are never loaded into
 rows).  For each micro-batch the new files are grouped by version and read
-as CSV with columns bound by header name, so files with extra columns or
-another column order load correctly; other file types are skipped by the
+as CSV with columns bound by each file's own header, so files with extra
+columns or another column order load correctly, even within one version; other file types are skipped by the
 path filter.  The streaming checkpoint records which files were taken, so a
 rerun takes only new versions and a stopped run resumes without loss or
 repeats.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from donorlens.sources.csv import read_csv_by_name
+from donorlens.sources.csv import read_csv_files_by_name
 from donorlens.sources.schemas import DONATIONS_STATE
 from donorlens.streaming.versions import read_versions, version_of_path, write_version_batch
 
@@ -45,7 +45,7 @@ def read_landed(spark: SparkSession, paths: list[str], schema: StructType) -> Da
     parquet = [p for p in paths if not p.endswith(".csv")]
     parts = []
     if csv:
-        parts.append(read_csv_by_name(spark, csv, schema))
+        parts.append(read_csv_files_by_name(spark, csv, schema))
     if parquet:
         raw = spark.read.parquet(*parquet)
         parts.append(raw.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]))

@@ -23,8 +23,8 @@ def zero_if_null(c: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """100 * part / whole as a double, null when ``whole`` is 0 or null."""
-    return F.try_divide(part, whole) * F.lit(100.0)
+    """100 * part / whole as a double, multiplied first; null when ``whole`` is 0 or null."""
+    return F.try_divide(F.lit(100.0) * part, whole)
 
 
 def rounded_percent(part: Column, whole: Column) -> Column:

@@ -8,5 +8,5 @@ g AS (SELECT year, 'A' AS blood_group, a AS donations FROM y
       UNION ALL SELECT year, 'O', o FROM y
       UNION ALL SELECT year, 'AB', ab FROM y)
 SELECT CAST(year AS INT) AS year, blood_group, CAST(donations AS BIGINT) AS donations,
-       CAST(donations AS DOUBLE) / NULLIF(SUM(donations) OVER (PARTITION BY year), 0) * 100.0 AS share_pct
+       CAST(100 AS DOUBLE) * donations / NULLIF(SUM(donations) OVER (PARTITION BY year), 0) AS share_pct
 FROM g

@@ -6,5 +6,5 @@ prior AS (SELECT s.donor_id, s.year, MAX(p.year) AS previous_year
 SELECT CAST(year AS INT) AS year,
        COUNT(*) FILTER (WHERE year - previous_year >= 2) AS reactivated,
        COUNT(*) AS donors,
-       CAST(COUNT(*) FILTER (WHERE year - previous_year >= 2) AS DOUBLE) / COUNT(*) * 100.0 AS pct
+       CAST(100 AS DOUBLE) * COUNT(*) FILTER (WHERE year - previous_year >= 2) / COUNT(*) AS pct
 FROM prior GROUP BY year

@@ -7,5 +7,5 @@ horizons AS (SELECT * FROM (VALUES (1), (2), (3)) AS t(h))
 SELECT CAST(h AS INT) AS horizon_years,
        COUNT(*) FILTER (WHERE s <= f + 365 * h) AS returned,
        COUNT(*) AS donors,
-       CAST(COUNT(*) FILTER (WHERE s <= f + 365 * h) AS DOUBLE) / NULLIF(COUNT(*), 0) * 100.0 AS pct
+       CAST(100 AS DOUBLE) * COUNT(*) FILTER (WHERE s <= f + 365 * h) / NULLIF(COUNT(*), 0) AS pct
 FROM horizons, second GROUP BY h

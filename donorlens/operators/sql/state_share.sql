@@ -4,7 +4,7 @@ WITH t AS (SELECT state, CAST(COALESCE(SUM(daily), 0) AS BIGINT) AS total_donati
            WHERE state IS NOT NULL AND state <> 'Veloria' AND year(date) BETWEEN 2019 AND 2024
            GROUP BY state),
 s AS (SELECT state, total_donations,
-             CAST(total_donations AS DOUBLE) / NULLIF(SUM(total_donations) OVER (), 0) * 100.0 AS share_pct
+             CAST(100 AS DOUBLE) * total_donations / NULLIF(SUM(total_donations) OVER (), 0) AS share_pct
       FROM t)
 SELECT state, total_donations, share_pct,
        format('{:,}', total_donations) || ' (' || printf('%.1f', share_pct) || '%)' AS label

@@ -30,30 +30,21 @@ def read_csv_by_name(spark: SparkSession, paths: str | Iterable[str], schema: St
     )
 
 
-def header_line(spark: SparkSession, path: str) -> str:
-    """The first line of one file, read through the Hadoop file system (only that line is read)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hadoop_path)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return (line or "").lstrip("\ufeff")
+def header_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in one file's header line, as Spark's CSV reader parses them."""
+    return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
 
 
 def read_csv_files_by_name(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
     """Read header CSV files whose column order or extra columns may differ from file to file.
 
-    Files are grouped by their header line (one short read per file) and each
-    group is read on its own, so every file binds its columns by its own
-    header; the groups are then unioned.
+    Files are grouped by their header (Spark reads only the first line of
+    each file to find it) and each group is read on its own, so every file
+    binds its columns by its own header; the groups are then unioned.
     """
-    groups: dict[str, list[str]] = {}
+    groups: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
-        groups.setdefault(header_line(spark, path), []).append(path)
+        groups.setdefault(header_columns(spark, path), []).append(path)
     parts = [read_csv_by_name(spark, sorted(files), schema) for _, files in sorted(groups.items())]
     out = parts[0]
     for part in parts[1:]:

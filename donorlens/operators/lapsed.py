@@ -8,11 +8,11 @@ before L minus ``days`` days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.numbers import percent
-from donorlens.operators.lifecycle import expand_runs, known_donors
+from donorlens.operators.lifecycle import known_donors
 
 
 def latest_visit_date(visits: DataFrame) -> Column:
@@ -34,17 +34,13 @@ def lapsed_donors(visits: DataFrame, days: int = 365) -> DataFrame:
 def lapsed_history(visits: DataFrame, days: int = 365) -> DataFrame:
     """Every visit row of the lapsed donors, repeats kept, columns unchanged.
 
-    Works on same-day runs so a donor with many rows is never one task's
-    work; the runs of lapsed donors are expanded back to rows.
+    A semi-join of the visit rows with the lapsed donors.  Adaptive
+    execution broadcasts the lapsed set when its measured size allows;
+    otherwise it sort-merge joins and splits the partition of a hot donor id
+    over several tasks (skew join).
     """
-    runs = (
-        known_donors(visits)
-        .groupBy("donor_id", "visit_date", "birth_date")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("last_date", F.max("visit_date").over(Window.partitionBy("donor_id")))
-    )
-    lapsed = runs.where(F.col("last_date") <= lapse_cutoff(visits, days)).drop("last_date")
-    return expand_runs(lapsed).select("donor_id", "visit_date", "birth_date")
+    keys = lapsed_donors(visits, days).select("donor_id")
+    return known_donors(visits).join(keys, "donor_id", "left_semi").select("donor_id", "visit_date", "birth_date")
 
 
 def lapsed_last_visit(visits: DataFrame, days: int = 365) -> DataFrame:

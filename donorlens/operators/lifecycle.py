@@ -206,16 +206,17 @@ def donor_status(visits: DataFrame) -> DataFrame:
     Every visit in the donor's first calendar year is New, later ones are
     Returning; the first year is found over the whole log.  One row per visit
     row, repeats kept.
+
+    The first year is a per-donor aggregate (partial aggregation collapses a
+    hot donor id map-side) joined back to the visit rows on ``donor_id``.
+    Adaptive execution broadcasts the per-donor side when its measured size
+    allows; otherwise it sort-merge joins and splits the partition of a hot
+    donor id over several tasks (skew join).
     """
-    runs = (
-        known_donors(visits)
-        .groupBy("donor_id", "visit_date", "birth_date")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("first_donation_year", F.year(F.min("visit_date").over(by_donor())))
-    )
-    rows = expand_runs(runs)
+    known = known_donors(visits)
+    first = known.groupBy("donor_id").agg(F.year(F.min("visit_date")).alias("first_donation_year"))
     year = F.year("visit_date")
-    return rows.select(
+    return known.join(first, "donor_id").select(
         "donor_id",
         "visit_date",
         "birth_date",

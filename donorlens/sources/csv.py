@@ -8,6 +8,7 @@ extra columns or another column order loads correctly.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ def read_csv_by_name(spark: SparkSession, paths: str | Iterable[str], schema: St
     )
 
 
+# How many header reads run at once.
+HEADER_READERS = 16
+
+
 def header_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
     """The column names in one file's header line, as Spark's CSV reader parses them."""
     return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
@@ -39,12 +44,16 @@ def read_csv_files_by_name(spark: SparkSession, paths: Iterable[str], schema: St
     """Read header CSV files whose column order or extra columns may differ from file to file.
 
     Files are grouped by their header (Spark reads only the first line of
-    each file to find it) and each group is read on its own, so every file
+    each file to find it; these small jobs are submitted concurrently) and
+    each group is read on its own, so every file
     binds its columns by its own header; the groups are then unioned.
     """
+    paths = list(paths)
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda p: header_columns(spark, p), paths))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        groups.setdefault(header_columns(spark, path), []).append(path)
+    for path, header in zip(paths, headers):
+        groups.setdefault(header, []).append(path)
     parts = [read_csv_by_name(spark, sorted(files), schema) for _, files in sorted(groups.items())]
     out = parts[0]
     for part in parts[1:]:

@@ -238,3 +238,32 @@ def facility_activity(donations: DataFrame) -> DataFrame:
         )
         .withColumn("mean_daily", F.try_divide(F.col("total_donations").cast("double"), F.col("report_days")))
     )
+
+
+def seasonal_profile(daily: DataFrame, lo: int = 2019, hi: int = 2024, total: str = TOTAL_LABEL) -> DataFrame:
+    """Mean national donations per day, by weekday and by month of the year, over ``lo``..``hi``.
+
+    Each published national day (its rows summed, nulls as 0) counts once in
+    its weekday (``bucket`` 1 = Monday .. 7 = Sunday) and once in its month
+    (1 .. 12).  ``days`` is the number of such days, ``mean_daily`` their
+    mean.  One pass: every day is tagged with both buckets by one explode.
+    """
+    per_day = (
+        national_rows(daily, total)
+        .where(in_years("date", lo, hi))
+        .groupBy("date")
+        .agg(_sum0("daily").alias("day_total"))
+    )
+    tags = F.array(
+        F.struct(
+            F.lit("weekday").alias("dimension"),
+            (F.weekday("date") + 1).alias("bucket"),
+            F.date_format("date", "EEE").alias("label"),
+        ),
+        F.struct(F.lit("month").alias("dimension"), F.month("date").alias("bucket"), F.date_format("date", "MMM").alias("label")),
+    )
+    return (
+        per_day.select(F.explode(tags).alias("t"), "day_total")
+        .groupBy("t.dimension", "t.bucket", "t.label")
+        .agg(F.count(F.lit(1)).alias("days"), F.avg("day_total").alias("mean_daily"))
+    )

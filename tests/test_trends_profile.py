@@ -187,3 +187,11 @@ def test_facility_activity(spark):
     )
     got = {r.hospital: (r.first_date, r.last_date, r.report_days, r.total_donations, r.mean_daily) for r in trends.facility_activity(df).collect()}
     assert got == {"Unit A": (D("2023-01-01"), D("2023-01-05"), 2, 6, 3.0), "Unit B": (D("2023-02-01"), D("2023-02-01"), 1, 0, 0.0)}
+
+
+def test_seasonal_profile(daily):
+    got = {(r.dimension, r.bucket): (r.label, r.days, r.mean_daily) for r in trends.seasonal_profile(daily, 2022, 2023, "ALL").collect()}
+    assert got[("weekday", 6)] == ("Sat", 1, 15.0) and got[("weekday", 7)] == ("Sun", 1, 10.0)
+    assert got[("weekday", 2)] == ("Tue", 1, 7.0) and got[("weekday", 3)] == ("Wed", 1, 2.0)
+    assert got[("month", 1)] == ("Jan", 2, 8.5) and got[("month", 12)] == ("Dec", 1, 15.0)
+    assert len(got) == 7

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -24,11 +22,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/donorlens/{purpose}/{uuid.uuid4().hex}"
-
-
 def warehouse_root(spark: SparkSession) -> str:
     """The session's table warehouse, where named report outputs are kept."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.bands import age_at_visit, age_group, band_labels
 from donorlens.functions.dates import in_year, in_years
+from donorlens.functions.numbers import percent
 from donorlens.operators.lifecycle import known_donors, run_gap_weights, same_day_runs
 
 
@@ -150,3 +151,33 @@ def new_vs_returning_by_age(visits: DataFrame, lo: int = 2019, hi: int = 2024) -
     return distinct.groupBy("year", "age_group").agg(
         F.count_if(F.col("is_new")).alias("new_donors"), F.count_if(~F.col("is_new")).alias("returning_donors")
     )
+
+
+def reactivation_by_age(visits: DataFrame, lo: int = 2019, hi: int = 2024) -> DataFrame:
+    """Per year ``lo``..``hi`` and seven-band age group: donors, and those back after a gap year.
+
+    A donor is reactivated in year Y when its latest earlier visit year is
+    Y - 2 or before.  The band is Y minus the birth year recorded on that
+    year's visits; a donor with several recorded birth years counts in each
+    of their bands.  Works on distinct (donor, year, birth year) rows, whose
+    number per donor is bounded by the calendar; the previous year comes
+    from a range window that looks only at strictly earlier years.
+    """
+    by_year = Window.partitionBy("donor_id").orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    rows = (
+        known_donors(visits)
+        .select("donor_id", F.year("visit_date").alias("year"), "birth_date")
+        .distinct()
+        .withColumn("previous_year", F.max("year").over(by_year))
+        .where(F.col("year").between(lo, hi))
+        .withColumn("age_group", age_group((F.col("year") - F.col("birth_date")).cast("int"), "seven"))
+        .where(F.col("age_group").isNotNull())
+    )
+    back = F.col("year") - F.col("previous_year") >= 2
+    return (
+        rows.select("year", "age_group", "donor_id", back.alias("reactivated"))
+        .distinct()
+        .groupBy("year", "age_group")
+        .agg(F.count_if(F.col("reactivated")).alias("reactivated"), F.count(F.lit(1)).alias("donors"))
+        .withColumn("pct", percent(F.col("reactivated"), F.col("donors")))
+    )

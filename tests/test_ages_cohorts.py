@@ -133,3 +133,10 @@ def test_cohort_retention_by_age_sums_to_banded_members(visits):
     by_age = cohorts.cohort_retention_by_age(visits, 1)
     sizes = {r.age_group: r.cohort_size for r in by_age.where("cohort_year = 2019 and years_since = 0").collect()}
     assert sizes["17-24"] == 2 and sizes["50-54"] == 1 and sum(sizes.values()) == 3
+
+
+def test_reactivation_by_age(visits):
+    got = {(r.year, r.age_group): (r.reactivated, r.donors) for r in ages.reactivation_by_age(visits, 2019, 2022).collect()}
+    assert got[(2022, "25-29")] == (1, 1) and got[(2022, "35-39")] == (1, 1) and got[(2022, "45-49")] == (1, 1)
+    assert got[(2020, "25-29")] == (0, 1)
+    assert not any(year == 2022 and band == "50-54" for year, band in got)

@@ -7,6 +7,7 @@ from the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from donorlens.llm.common import read_table
 from donorlens.llm.contamination import find_contamination
 from donorlens.llm.near_duplicates import near_duplicate_classes
+from donorlens.llm.neighbours import nearest_neighbours
 from donorlens.llm.packing import pack_documents
 from donorlens.llm.private_data import find_private_data
+from donorlens.llm.token_files import token_index, write_token_file
 from donorlens.llm.toxicity import learn_lexicon, score_toxicity
+from donorlens.session import checkpoint_root
 
 
 def tokenizer_file(name: str) -> str:
@@ -57,3 +61,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token piece of every document lies in sequences of 2048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to a compressed file and lists what it holds."""
+    path = f"{checkpoint_root(spark)}/token-file-{uuid.uuid4().hex}"
+    write_token_file(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
+    return token_index(spark.read.parquet(path))

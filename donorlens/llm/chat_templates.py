@@ -87,9 +87,12 @@ def parse_expression(source: str):
 
 def fold(tree):
     """The tree with every part that needs no conversation replaced by its value."""
+    if tree[0] in ("text", "name"):
+        return tree
+    tree = (*tree[:-2], tree[1] if tree[0] == "filter" else fold(tree[1]), fold(tree[2]))
     if tree[0] == "filter" and tree[2][0] == "text":
         return ("text", FILTERS[tree[1]](tree[2][1]))
-    if tree[0] in ("+", "==", "!=") and tree[1][0] == tree[2][0] == "text":
+    if tree[0] != "filter" and tree[1][0] == tree[2][0] == "text":
         left, right = tree[1][1], tree[2][1]
         return ("text", left + right if tree[0] == "+" else "yes" if (left == right) == (tree[0] == "==") else "")
     return tree

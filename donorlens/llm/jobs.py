@@ -22,6 +22,9 @@ from donorlens.llm.token_files import token_index, write_token_file
 from donorlens.llm.toxicity import learn_lexicon, score_toxicity
 from donorlens.session import checkpoint_root
 
+#: Ids of the vocabulary byte_bpe_50k.json.
+BYTE_BPE_IDS = 50_257
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder TOKENIZER_DIR."""
@@ -72,5 +75,5 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the token ids of all documents to a compressed file and lists what it holds."""
     path = f"{checkpoint_root(spark)}/token-file-{uuid.uuid4().hex}"
-    write_token_file(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
-    return token_index(spark.read.parquet(path))
+    write_token_file(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), path, BYTE_BPE_IDS)
+    return token_index(spark.read.parquet(path), BYTE_BPE_IDS)

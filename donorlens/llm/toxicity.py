@@ -152,7 +152,7 @@ def choose_terms(toxic: list[str], clean: list[str], cover: int = 3) -> tuple[st
     texts = []
     for text in toxic:  # one text of each group of copies, whose shared words would pass for signs of toxicity
         sketch = _sketch(text)
-        if seen.isdisjoint(sketch):
+        if 4 * len(seen.intersection(sketch)) <= len(sketch):
             texts.append(_keys(text))
         seen.update(sketch)
     counts = Counter(k for keys in texts for k in keys)

@@ -61,7 +61,7 @@ def test_quotation_scores_less_than_abuse():
 
 def test_toxicity_is_learned_from_labels_that_are_not_held_out(spark):
     draw = random.Random(1)
-    texts = [prose(draw, 60) + (" grumwit snarfle you grumwit" if i % 4 == 0 else "") for i in range(400)] + ODD
+    texts = [prose(draw, 60) + (" grumwit snarfle grumwit" if i % 4 == 0 else "") for i in range(400)] + ODD
     docs = table(spark, texts)
     held = {i: zlib.crc32(str(i).encode()) % 5 == 0 for i in range(len(texts))}
     wrong = [(i, int(i % 4 == 0) if not held[i] else 1 - int(i % 4 == 0)) for i in range(400)]  # held-out labels are turned round

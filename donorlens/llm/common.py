@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a temporary folder."""
+    if spark.sparkContext.master.startswith("local[") or spark.sparkContext.master == "local":
+        try:
+            return checkpoint_root(spark)
+        except RuntimeError:
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return checkpoint_root(spark)
+
+
 class Scratch:
     """Intermediate tables written below the shared checkpoint folder.
 
@@ -24,7 +35,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
-        self.root = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+        self.root = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
         self.made: dict[str, str] = {}
 
     def save(self, df: DataFrame, name: str) -> DataFrame:

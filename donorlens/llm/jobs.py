@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import read_table
+from donorlens.llm.common import read_table, shared_folder
 from donorlens.llm.contamination import find_contamination
 from donorlens.llm.near_duplicates import near_duplicate_classes
 from donorlens.llm.neighbours import nearest_neighbours
@@ -20,7 +20,6 @@ from donorlens.llm.packing import pack_documents
 from donorlens.llm.private_data import find_private_data
 from donorlens.llm.token_files import token_index, write_token_file
 from donorlens.llm.toxicity import learn_lexicon, score_toxicity
-from donorlens.session import checkpoint_root
 
 #: Ids of the vocabulary byte_bpe_50k.json.
 BYTE_BPE_IDS = 50_257
@@ -74,6 +73,6 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the token ids of all documents to a compressed file and lists what it holds."""
-    path = f"{checkpoint_root(spark)}/token-file-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/token-file-{uuid.uuid4().hex}"
     write_token_file(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), path, BYTE_BPE_IDS)
     return token_index(spark.read.parquet(path), BYTE_BPE_IDS)

@@ -6,15 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
 def lenient_count(text: str | Column) -> Column:
-    """Read a hand-edited count: trim surrounding white space and parse it as a number.
+    """Read a hand-edited count as a decimal number, surrounding white space ignored.
 
-    Empty text, ``n/a``, ``-``, null or any other junk gives null, so sums skip
-    it.  A decimal such as ``"12.0"`` is read as 12.
+    Empty text, ``n/a``, ``-``, null or any other junk (``45d``, ``0x1p3``)
+    gives null, so sums skip it.  Fractions are kept: two values of ``1.5`` sum
+    to 3.
     """
     c = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(c)
-    return F.coalesce(trimmed.try_cast("bigint"), trimmed.try_cast("double").try_cast("bigint"))
+    trimmed = F.regexp_replace(c, r"^[\s\u00a0]+|[\s\u00a0]+$", "")
+    return F.when(trimmed.rlike(NUMBER), trimmed.try_cast("decimal(28,6)"))
 
 
 def zero_if_null(c: Column) -> Column:

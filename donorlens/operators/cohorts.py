@@ -11,7 +11,8 @@ nothing extra), explode the active years not earlier than the cohort year
 and count.  The counts are aggregated map-side right after the explode, so
 the shuffle carries at most one row per (cohort, offset) per task.  The
 result is left-joined onto the triangular grid of (Y, N) with
-Ymin <= Y, Y + N <= Ymax, which is small and broadcast.
+Ymin <= Y, Y + N <= Ymax.  The counts, at most one row per grid cell, are
+broadcast to it.
 """
 
 from __future__ import annotations
@@ -52,8 +53,7 @@ def _finish(counts: DataFrame, grid: DataFrame, keys: Sequence[str]) -> DataFram
     """Left-join retained counts onto the grid, spread cohort sizes and round."""
     cohort = Window.partitionBy(*keys, "cohort_year")
     return (
-        F.broadcast(grid)
-        .join(counts, [*keys, "cohort_year", "years_since"], "left")
+        grid.join(F.broadcast(counts), [*keys, "cohort_year", "years_since"], "left")
         .withColumn("retained", F.coalesce("retained", F.lit(0)).cast("bigint"))
         .withColumn(
             "cohort_size",
@@ -138,6 +138,29 @@ def cohort_retention_by_age(visits: DataFrame, min_visits: int = 1) -> DataFrame
     return _finish(counts, grid, ["age_group"])
 
 
+def retention_by_frequency(visits: DataFrame) -> DataFrame:
+    """The retention triangle split by the number of visits in the cohort year.
+
+    ``visits_band`` is 1, 2-3, 4-5 or 6+ visit rows.  Every band has its full
+    triangle, zeros included.  Over the bands, sizes and retained donors add up
+    to those of ``cohort_retention``.
+    """
+    count = F.col("donation_count")
+    band = F.when(count >= 6, "6+").when(count >= 4, "4-5").when(count >= 2, "2-3").otherwise("1")
+    active = donor_year_counts(visits).withColumn("active_years", F.collect_set("year").over(by_donor()))
+    counts = (
+        active.select(
+            band.alias("visits_band"),
+            F.col("year").alias("cohort_year"),
+            F.explode(_later_years(F.col("active_years"), F.col("year"))).alias("visit_year"),
+        )
+        .groupBy("visits_band", "cohort_year", (F.col("visit_year") - F.col("cohort_year")).alias("years_since"))
+        .agg(F.count(F.lit(1)).alias("retained"))
+    )
+    bands = F.array(*[F.lit(b) for b in ("1", "2-3", "4-5", "6+")])
+    return _finish(counts, retention_grid(visits).withColumn("visits_band", F.explode(bands)), ["visits_band"])
+
+
 def cohort_matrix(retention: DataFrame, span: int, blank_zero: bool = False) -> DataFrame:
     """The triangle as a square table: one row per cohort year, columns ``n0`` .. ``n<span>``.
 

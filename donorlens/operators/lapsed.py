@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.numbers import percent
 from donorlens.operators.lifecycle import known_donors
+from donorlens.session import stored
+
+
+#: Above any birth year.
+BIRTH_YEARS = 1 << 32
 
 
 def latest_visit_date(visits: DataFrame) -> Column:
@@ -34,28 +39,29 @@ def lapsed_donors(visits: DataFrame, days: int = 365) -> DataFrame:
 def lapsed_history(visits: DataFrame, days: int = 365) -> DataFrame:
     """Every visit row of the lapsed donors, repeats kept, columns unchanged.
 
-    A semi-join of the visit rows with the lapsed donors.  Adaptive
+    A semi-join of the visit rows with the lapsed donors, who are first
+    stored below the checkpoint folder.  Adaptive
     execution broadcasts the lapsed set when its measured size allows;
     otherwise it sort-merge joins and splits the partition of a hot donor id
     over several tasks (skew join).
     """
-    keys = lapsed_donors(visits, days).select("donor_id")
+    keys = stored(lapsed_donors(visits, days).select("donor_id"), "lapsed-donors")
     return known_donors(visits).join(keys, "donor_id", "left_semi").select("donor_id", "visit_date", "birth_date")
 
 
 def lapsed_last_visit(visits: DataFrame, days: int = 365) -> DataFrame:
     """The most recent visit row of each lapsed donor.
 
-    ``max`` over a (visit_date, birth_date) struct picks the latest row with
-    partial aggregation; among rows on the same last day, the one with the
-    greatest birth year is returned.
+    Among rows on the same last day, the one with the greatest birth year is
+    returned.  Day and birth year are ordered as one number, which keeps the
+    aggregation hash-based.
     """
+    day = F.unix_date("visit_date").cast("bigint") * BIRTH_YEARS
+    order = day + F.coalesce(F.col("birth_date"), F.lit(-1))
     latest = known_donors(visits).groupBy("donor_id").agg(
-        F.max(F.struct("visit_date", "birth_date")).alias("last")
-    )
-    return latest.where(F.col("last.visit_date") <= lapse_cutoff(visits, days)).select(
-        "donor_id", F.col("last.visit_date").alias("visit_date"), F.col("last.birth_date").alias("birth_date")
+        F.max("visit_date").alias("visit_date"), F.max_by("birth_date", order).alias("birth_date")
     )
+    return latest.where(F.col("visit_date") <= lapse_cutoff(visits, days))
 
 
 def lapsed_share_by_first_year(visits: DataFrame, days: int = 365) -> DataFrame:

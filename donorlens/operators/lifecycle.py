@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from donorlens.session import stored
 from donorlens.functions.dates import in_year
 from donorlens.functions.numbers import percent
 
@@ -208,15 +209,15 @@ def donor_status(visits: DataFrame) -> DataFrame:
     row, repeats kept.
 
     The first year is a per-donor aggregate (partial aggregation collapses a
-    hot donor id map-side) joined back to the visit rows on ``donor_id``.
-    Adaptive execution broadcasts the per-donor side when its measured size
-    allows; otherwise it sort-merge joins and splits the partition of a hot
-    donor id over several tasks (skew join).
+    hot donor id map-side), stored below the checkpoint folder and joined back
+    to the visit rows on ``donor_id``.  Adaptive execution broadcasts the
+    per-donor side when its size allows; otherwise it sort-merge joins and
+    splits the partition of a hot donor id over several tasks (skew join).
     """
     known = known_donors(visits)
     first = known.groupBy("donor_id").agg(F.year(F.min("visit_date")).alias("first_donation_year"))
     year = F.year("visit_date")
-    return known.join(first, "donor_id").select(
+    return known.join(stored(first, "first-years"), "donor_id").select(
         "donor_id",
         "visit_date",
         "birth_date",

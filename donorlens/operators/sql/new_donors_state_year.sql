@@ -1,5 +1,5 @@
 -- Published new donors per state and year 2019 to 2024, every year for every state seen.
-WITH r AS (SELECT state, year(date) AS year, COALESCE(TRY_CAST(trim(total) AS BIGINT), TRY_CAST(TRY_CAST(trim(total) AS DOUBLE) AS BIGINT)) AS n
+WITH r AS (SELECT state, year(date) AS year, CASE WHEN regexp_full_match(trim(total), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trim(total) AS DECIMAL(28, 6)) END AS n
            FROM newdonors_state
            WHERE state IS NOT NULL AND state <> 'Veloria' AND year(date) BETWEEN 2019 AND 2024),
 states AS (SELECT DISTINCT state FROM r),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -22,6 +24,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """A table written below the checkpoint folder and read back; the table itself if the session has no such folder.
+
+    Spark splits a hot key over several tasks only where both sides of a join
+    are plain shuffles, not where one side was aggregated by the same key just
+    before.
+    """
+    try:
+        path = f"{checkpoint_root(df.sparkSession)}/stored/{purpose}-{uuid.uuid4().hex}"
+    except RuntimeError:
+        return df
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The session's table warehouse, where named report outputs are kept."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

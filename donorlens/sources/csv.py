@@ -10,9 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def read_csv_by_name(spark: SparkSession, paths: str | Iterable[str], schema: StructType) -> DataFrame:
@@ -20,15 +20,22 @@ def read_csv_by_name(spark: SparkSession, paths: str | Iterable[str], schema: St
 
     Files passed together must share one header line; use
     ``read_csv_files_by_name`` for files whose headers may differ.  Empty
-    fields, and fields that do not parse as the declared type, read as null.
-    A declared column that is missing from the header raises.
+    fields read as null.  A field that does not parse as the declared type, and
+    a declared column that is missing from the header, raise.
     """
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.option("header", True).option("inferSchema", False).csv(list(paths))
-    return raw.select(
-        [F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name) for field in schema.fields]
-    )
+    return raw.select([_parsed(field).alias(field.name) for field in schema.fields])
+
+
+def _parsed(field: StructField) -> Column:
+    """A text column as the declared type; text that isn't blank must parse."""
+    text = F.col(f"`{field.name}`")
+    value = text.try_cast(field.dataType)
+    unread = value.isNull() & (F.trim(text) != "")
+    message = F.concat(F.lit(f"column {field.name} can't be read as {field.dataType.simpleString()}: "), text)
+    return F.when(unread, F.raise_error(message).cast(field.dataType)).otherwise(value)
 
 
 # How many header reads run at once.

@@ -62,7 +62,9 @@ def ingest_batch(
 
     Only the file list (metadata, one row per file) reaches the driver.
     """
-    files = batch.where(F.col("version") != "").select("version", "path").distinct().collect()
+    files = batch.select("version", "path").distinct().collect()
+    if astray := sorted(row["path"] for row in files if not row["version"]):
+        raise ValueError(f"no folder version=<yyyyMMddTHHmmssZ> holds {astray[0]}")
     by_version: dict[str, list[str]] = {}
     for row in files:
         by_version.setdefault(row["version"], []).append(row["path"])
@@ -103,16 +105,17 @@ def ingest_new_files(
     carry the ``version`` stamp of their folder.  They are also kept in
     ``store`` as Parquet partitioned by version.
     """
-    taken: list[str] = []
+    taken: list[int] = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        taken.extend(ingest_batch(spark, batch, batch_id, store, schema))
+        if ingest_batch(spark, batch, batch_id, store, schema):
+            taken.append(batch_id)
 
     run_available(spark, landed_files(spark, landing), on_batch, checkpoint)
     columns = ["version", *schema.fieldNames()]
     if not taken:
         return _empty(spark, schema)
-    return read_versions(spark, store, schema).where(F.col("version").isin(sorted(set(taken)))).select(*columns)
+    return read_versions(spark, store, schema, batches=taken).select(*columns)
 
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:

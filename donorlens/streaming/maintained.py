@@ -79,8 +79,7 @@ def current_rows(
     log = log.select(*keys, *values, F.col("batch_id").cast("bigint").alias("batch_id"))
     if snapshot is not None:
         log = log.unionByName(snapshot.select(*keys, *values, F.lit(since).cast("bigint").alias("batch_id")))
-    latest = F.max_by(F.struct(*values), "batch_id").alias("v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values]).select(*keys, *values)
 
 
 def _run(

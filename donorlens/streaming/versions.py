@@ -13,7 +13,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 VERSION_IN_PATH = r"version=([0-9]{8}T[0-9]{6}Z)"
 
@@ -34,10 +34,13 @@ def write_version_batch(rows: DataFrame, store: str, batch_id: int) -> None:
     )
 
 
-def read_versions(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
-    """All ingested rows of a store with their ``version`` stamp (micro-batch folders merged)."""
-    full = StructType([*schema.fields, StructField("version", StringType())])
-    return spark.read.schema(full).option("basePath", store).parquet(store).select(*schema.fieldNames(), "version")
+def read_versions(spark: SparkSession, store: str, schema: StructType, batches: list[int] | None = None) -> DataFrame:
+    """All ingested rows of a store with their ``version`` stamp, or those of some micro-batches."""
+    full = StructType([*schema.fields, StructField("version", StringType()), StructField("batch", LongType())])
+    rows = spark.read.schema(full).option("basePath", store).parquet(store)
+    if batches is not None:
+        rows = rows.where(F.col("batch").isin(batches))
+    return rows.select(*schema.fieldNames(), "version")
 
 
 def current_snapshot(versions: DataFrame, as_of: datetime.date | None = None) -> DataFrame:

@@ -158,7 +158,8 @@ def retention_by_frequency(visits: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("retained"))
     )
     bands = F.array(*[F.lit(b) for b in ("1", "2-3", "4-5", "6+")])
-    return _finish(counts, retention_grid(visits).withColumn("visits_band", F.explode(bands)), ["visits_band"])
+    triangles = _finish(counts, retention_grid(visits).withColumn("visits_band", F.explode(bands)), ["visits_band"])
+    return triangles.select("cohort_year", "visits_band", *RETENTION_COLUMNS[1:])
 
 
 def cohort_matrix(retention: DataFrame, span: int, blank_zero: bool = False) -> DataFrame:

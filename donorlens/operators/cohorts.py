@@ -162,6 +162,52 @@ def retention_by_frequency(visits: DataFrame) -> DataFrame:
     return triangles.select("cohort_year", "visits_band", *RETENTION_COLUMNS[1:])
 
 
+def retention_by_state(visit_sites: DataFrame, sites: DataFrame) -> DataFrame:
+    """Retention of the donors who gave blood in a state: anywhere, and in that state.
+
+    Cohort (state, year) is every donor with a visit there in that year.  Visits
+    without a known state form no cohort, but count as later visits.  Each
+    non-empty cohort has a row for every year up to the log's last, zeros
+    included.  A donor's rows are first reduced to years and states, so a hot
+    donor id costs nothing extra.
+    """
+    latest = visit_sites.select(F.year(F.max("visit_date"))).scalar()
+    years = (
+        visit_sites.where(F.col("donor_id").isNotNull())
+        .select("donor_id", F.year("visit_date").alias("year"), "site_id")
+        .distinct()
+        .join(sites.where(F.col("state").isNotNull()).select("site_id", "state"), "site_id", "left")
+        .select("donor_id", "year", "state")
+        .distinct()
+        .withColumn("active_years", F.collect_set("year").over(by_donor()))
+        .withColumn("state_years", F.collect_set("year").over(Window.partitionBy("donor_id", "state")))
+    )
+    later = F.explode(_later_years(F.col("active_years"), F.col("year"))).alias("visit_year")
+    counts = (
+        years.where(F.col("state").isNotNull())
+        .select("state", F.col("year").alias("cohort_year"), "state_years", later)
+        .groupBy("state", "cohort_year", (F.col("visit_year") - F.col("cohort_year")).alias("years_since"))
+        .agg(F.count(F.lit(1)).alias("retained"), F.count_if(F.array_contains("state_years", F.col("visit_year"))).alias("retained_in_state"))
+    )
+    cells = F.map_from_entries(F.collect_list(F.struct("years_since", F.struct("retained", "retained_in_state"))))
+    triangle = (
+        counts.groupBy("state", "cohort_year")
+        .agg(F.max(F.when(F.col("years_since") == 0, F.col("retained"))).alias("cohort_size"), cells.alias("cells"))
+        .withColumn("years_since", F.explode(F.sequence(F.lit(0), latest - F.col("cohort_year"))))
+        .withColumn("cell", F.try_element_at("cells", F.col("years_since")))
+    )
+    retained = F.coalesce("cell.retained", F.lit(0).cast("bigint"))
+    return triangle.select(
+        "state",
+        "cohort_year",
+        "years_since",
+        "cohort_size",
+        retained.alias("retained"),
+        F.coalesce("cell.retained_in_state", F.lit(0).cast("bigint")).alias("retained_in_state"),
+        rounded_percent(retained, F.col("cohort_size")).alias("pct"),
+    )
+
+
 def cohort_matrix(retention: DataFrame, span: int, blank_zero: bool = False) -> DataFrame:
     """The triangle as a square table: one row per cohort year, columns ``n0`` .. ``n<span>``.
 

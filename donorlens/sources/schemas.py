@@ -1,4 +1,4 @@
-"""Declared schemas of the five input tables.
+"""Declared schemas of the input tables.
 
 Only the columns the analyses use are declared.  Loaders select these columns
 by name and cast them, so files with extra columns, or columns in another
@@ -69,12 +69,31 @@ VISITS = StructType(
     ]
 )
 
+SITES = StructType(
+    [
+        StructField("site_id", LongType()),
+        StructField("hospital", StringType()),
+        StructField("state", StringType()),
+    ]
+)
+
+VISIT_SITES = StructType(
+    [
+        StructField("donor_id", StringType()),
+        StructField("visit_date", DateType()),
+        StructField("site_id", LongType()),
+    ]
+)
+
 SCHEMAS = {
     "donations_state": DONATIONS_STATE,
     "newdonors_state": NEWDONORS_STATE,
     "donations_facility": DONATIONS_FACILITY,
     "newdonors_facility": NEWDONORS_FACILITY,
     "visits": VISITS,
+    "sites": SITES,
+    "visit_sites": VISIT_SITES,
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+# The published counts and the visit log, which every data folder has.
+TABLE_NAMES = ("donations_state", "newdonors_state", "donations_facility", "newdonors_facility", "visits")

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-from donorlens.sources.schemas import TABLE_NAMES
+from donorlens.sources.schemas import SCHEMAS
 
 SPARK_TO_DUCK = {
     "string": "VARCHAR",
@@ -19,7 +19,7 @@ SPARK_TO_DUCK = {
 }
 
 
-def duck_connection(data_dir: str, names=TABLE_NAMES) -> duckdb.DuckDBPyConnection:
+def duck_connection(data_dir: str, names=tuple(SCHEMAS)) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with one view per table of ``data_dir``."""
     con = duckdb.connect()
     for name in names:

@@ -58,7 +58,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
             if start < match.start():
                 found.append((start, 0, end := match.end()))
     if DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
         for match in CARD.finditer(text):
             digits = match[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and passes_luhn(digits):

@@ -242,3 +242,10 @@ def test_packing_is_complete_tight_and_gapless(spark):
         assert ends[-1] <= 128
     assert len(sequences) <= 1.01 * sum(r.length for r in rows) / 128 + 1
     assert packing.pack_documents(table(spark, []), name).count() == 0
+
+
+def test_addresses_with_very_long_parts_are_judged_by_value():
+    zeros, nines = "0" * 5000, "9" * 5000  # made up
+    assert private_data.base_spans(f"1.2.3.{zeros}7") == [(0, 1, 5007)]
+    assert private_data.base_spans(f"1.2.3.{zeros}") == [(0, 1, 5006)]
+    assert private_data.base_spans(f"1.2.3.{nines}") == []

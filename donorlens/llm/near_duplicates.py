@@ -9,6 +9,8 @@ with the probability Jaccard similarity of the documents.
 Documents that agree in a whole band of places become candidates.  In each
 bucket every document is compared with a few leaders, those with the most
 company over all buckets, so that no bucket is expanded into all its pairs.
+Where that leaves members of different classes that were never compared, their
+rarest common shingles lead to every pair that can still be similar enough.
 Comparisons use the exact share of common shingles.
 """
 
@@ -149,6 +151,41 @@ def connected(links: DataFrame, scratch: Scratch) -> DataFrame:
     return labels
 
 
+def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose share of common shingles is at least ``similarity``."""
+    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    common = F.size(F.array_intersect("x", "y"))
+    return pairs.join(one, "a").join(other, "b").where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
+
+
+def pairs_without_leader(crowded: DataFrame, ahead: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """All pairs (a, b) of different classes that can be similar, among texts that share a bucket none of them leads.
+
+    Shingles are ordered by how many of these texts have them.  Similar texts
+    have so many in common that the rarest common one has enough others after
+    it in both, so only pairs that meet at such a shingle are returned.
+    """
+    behind = crowded.where("count > 2").join(ahead.withColumnRenamed("leader", "doc_id"), ["key", "doc_id"], "left_anti")
+    behind = behind.join(labels, F.col("doc_id") == F.col("id"), "left").select("key", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+    mixed = behind.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+    texts = scratch.save(behind.join(mixed, "key", "left_semi").select("doc_id", "label").distinct(), "behind")
+
+    rows = texts.join(sets, "doc_id").select("doc_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    shared = shared.where("low < high").select("shingle", "n")  # others can't link two classes
+    lists = rows.join(shared, "shingle").groupBy("doc_id", "label", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    places = lists.select("doc_id", "label", "size", F.size("common").alias("all"), F.posexplode("common").alias("at", "common"))
+    places = places.select("doc_id", "label", "size", (F.col("all") - F.col("at")).alias("rest"), F.col("common.shingle").alias("shingle"))
+    least = similarity / (1 + similarity) - 1e-9  # the common part of the summed sizes
+    places = scratch.save(places.where(F.col("rest") >= (similarity - 1e-9) * F.col("size")), "places")
+
+    short = places.where(F.col("rest") >= 2 * least * F.col("size")).alias("s")
+    met = short.join(places.alias("l"), "shingle").where("s.size <= l.size and s.label != l.label")
+    met = met.where(F.least("s.rest", "l.rest") >= least * (F.col("s.size") + F.col("l.size")))
+    return met.select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of documents linked by a share of common shingles of at least ``similarity``.
 
@@ -182,13 +219,15 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = scratch.save(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<int>"), "shingles")
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    links = pairs.join(one, "a").join(other, "b").where(common >= similarity * (F.size("x") + F.size("y") - common))
-    labels = connected(links.select("a", "b").distinct(), scratch)
+    labels = connected(linked(pairs, sets, similarity), scratch)
+    rest = scratch.save(pairs_without_leader(crowded, ahead, labels, sets, similarity, scratch), "rest")
+    classes = linked(rest, sets, similarity)
+    for side in ("a", "b"):
+        classes = classes.join(labels.select("id", "label").toDF(side, f"{side}_label"), side, "left").withColumn(side, F.coalesce(f"{side}_label", side)).drop(f"{side}_label")
+    merged = connected(classes.select("a", "b"), Scratch(scratch.spark, "near-duplicate-classes")).toDF("first", "merged")
     found = members.select("doc_id", "first").join(labels, F.col("first") == F.col("id"), "left")
-    return found.select("doc_id", F.coalesce("label", "first").alias("class_id"))
+    found = found.select("doc_id", F.coalesce("label", "first").alias("first")).join(merged, "first", "left")
+    return found.select("doc_id", F.coalesce("merged", "first").alias("class_id"))
 
 
 def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

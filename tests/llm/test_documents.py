@@ -111,6 +111,16 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(table(spark, [])).count() == 0
 
 
+def test_close_pairs_within_a_large_template_family_are_linked(spark):
+    draw = random.Random(12)  # all share the template; only the two texts of a pair are similar enough
+    template, texts = prose(draw, 300), []
+    for _ in range(250):
+        pair = " ".join(f"p{draw.getrandbits(40)}" for _ in range(9))
+        texts += [" ".join([template, pair, *(f"o{draw.getrandbits(40)}" for _ in range(35))]) for _ in range(2)]
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(500)}
+
+
 def test_signatures_estimate_probability_jaccard():
     draw = np.random.default_rng(2)
     elements = draw.integers(0, 2**63, 300, dtype=np.uint64)

@@ -6,7 +6,7 @@ next to one phone number again and again.  How strongly a term reveals an
 entity is measured over the whole corpus, as the pointwise mutual information
 of the two relative to the information content of the entity: 1 means that the
 term only occurs beside it.  Terms above a threshold are generalised, terms
-near certainty are removed.
+near certainty are removed, wherever they stand in the corpus.
 """
 
 from __future__ import annotations
@@ -35,10 +35,7 @@ NEAR, NEAR_LETTERS = 5, 120
 GENERALISE, REMOVE = 0.6, 0.8
 SUPPORT = 3
 BLOCK = 200_000
-SCANNED = (
-    "doc_id {}, n_email long, n_ip long, n_card long, n_phone long, base string,"
-    " mentions array<struct<entity:string,term:string,start:int,end:int,place:long>>"
-)
+MENTIONS = pa.schema([("entity", pa.string()), ("term", pa.string()), ("place", pa.int64())])
 
 
 def passes_luhn(digits: str) -> bool:
@@ -83,22 +80,14 @@ def mentions(text: str, spans) -> list[dict]:
         value = f"{KINDS[kind]}:{text[start:end].lower() if kind < 2 else ''.join(DIGIT.findall(text[start:end]))}"
         for word, at in around:
             if len(word) > 2 and not any(s < at + len(word) and at < e for s, _, e in spans):
-                found.append({"entity": value, "term": word.lower(), "start": at, "end": at + len(word), "place": place})
+                found.append({"entity": value, "term": word.lower(), "place": place})
     return found
 
 
-def _scan(batches):
+def _mentions(batches):
     for batch in batches:
-        rows = []
-        for text in batch.column("text"):
-            text = text.as_py() or ""
-            spans = base_spans(text)
-            counts = Counter(kind for _, kind, _ in spans)
-            rows.append((*(counts[k] for k in range(4)), as_text(spans), mentions(text, spans)))
-        near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("place", pa.int64())]))
-        columns = [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 6, [pa.int64()] * 4 + [pa.string(), near])]
-        names = ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base", "mentions"]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=names)
+        texts = (text.as_py() or "" for text in batch.column("text"))
+        yield pa.RecordBatch.from_pylist([m for text in texts for m in mentions(text, base_spans(text))], schema=MENTIONS)
 
 
 def term_counts(documents: DataFrame, terms: frozenset[str]) -> DataFrame:
@@ -117,7 +106,7 @@ def term_counts(documents: DataFrame, terms: frozenset[str]) -> DataFrame:
 
 
 def revealing_terms(documents: DataFrame, near: DataFrame, scratch: Scratch) -> DataFrame:
-    """The (entity, term) pairs whose disclosure reaches a threshold, with the kind of treatment.
+    """The terms whose disclosure of some entity reaches a threshold, with the strongest kind of treatment.
 
     Only different surroundings count, so that copies of a passage aren't taken
     for evidence, and a pair needs at least three of them.
@@ -139,7 +128,52 @@ def revealing_terms(documents: DataFrame, near: DataFrame, scratch: Scratch) ->
     shared = F.log(F.col("together") / F.col("n_entity") / F.least(F.lit(1.0), F.col("n") * window))
     disclosure = shared / information
     kind = F.when(disclosure >= REMOVE, KINDS.index("remove")).when(disclosure >= GENERALISE, KINDS.index("generalise"))
-    return rated.select("entity", "term", kind.alias("kind")).where("kind is not null")
+    return rated.select("term", kind.alias("kind")).where("kind is not null").groupBy("term").agg(F.max("kind").alias("kind"))
+
+
+def term_spans(text: str, spans, terms: dict[str, int]) -> list[tuple[int, int, int]]:
+    """(start, number of the kind, end) of every occurrence of some terms that touches none of the ordered ``spans``."""
+    if terms.keys().isdisjoint(map(str.lower, WORD.findall(text))):
+        return []
+    found, at, reach = [], 0, 0
+    for match in WORD.finditer(text):
+        while at < len(spans) and spans[at][0] < match.end():
+            reach, at = max(reach, spans[at][2]), at + 1
+        if reach <= match.start() and (kind := terms.get(match[0].lower())) is not None:
+            found.append((match.start(), kind, match.end()))
+    return found
+
+
+def _marker(terms: dict[str, int]):
+    """A function of a text and the spans found before (null at first) that adds those of some terms."""
+
+    def spans(text: str, before: str | None) -> str:
+        if before is None:
+            known = base_spans(text)
+        else:
+            known = [(int(start), KINDS.index(kind), int(end)) for kind, start, end in (s.split(":") for s in before.split(",") if s)]
+        return as_text(sorted(known + term_spans(text, known, terms)))
+
+    @F.pandas_udf("string")
+    def mark(text: pd.Series, before: pd.Series) -> pd.Series:
+        return pd.Series([spans(t or "", b) for t, b in zip(text, before)], dtype=object)
+
+    return mark
+
+
+def mark_private_data(documents: DataFrame, name: str) -> DataFrame:
+    """The documents with a new column ``name``: all spans of each text, as ``find_private_data`` gives them."""
+    scratch = Scratch(documents.sparkSession, "private-data")
+    near = scratch.save(documents.select("text").mapInArrow(_mentions, "entity string, term string, place long"), "mentions")
+    terms = scratch.save(revealing_terms(documents, near, scratch), "terms")
+    blocks = max(1, -(-terms.count() // BLOCK))
+    marked = documents.withColumn(name, F.lit(None).cast("string"))
+    for block in range(blocks):  # a bounded number of terms travels with each scan
+        if block:
+            marked = scratch.save(marked, f"marked{block}")
+        own = terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block)
+        marked = marked.withColumn(name, _marker({r.term: r.kind for r in own.collect()})("text", name))
+    return marked
 
 
 def find_private_data(documents: DataFrame) -> DataFrame:
@@ -148,28 +182,11 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_email, n_ip, n_card, n_phone, base (the spans found by
     form) and spans (all of them), each span as kind:start:end in characters,
     joined by commas in order of their start.  Null and empty texts have none.
-    Repeated rows of a doc_id must have the same text.
     """
-    scratch = Scratch(documents.sparkSession, "private-data")
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    scanned = scratch.save(documents.select("doc_id", "text").mapInArrow(_scan, SCANNED.format(kind)), "scanned")
-    near = scanned.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
-    terms = scratch.save(revealing_terms(documents, near, scratch), "terms")
-    added = near.join(terms, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("kind").alias("kind"))
-    added = added.groupBy("doc_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added"))
-    names = F.array(*map(F.lit, KINDS))
-    base = F.transform(
-        F.filter(F.split("base", ","), lambda s: s != ""),
-        lambda s: F.struct(
-            F.split_part(s, F.lit(":"), F.lit(2)).cast("int").alias("start"),
-            (F.array_position(names, F.split_part(s, F.lit(":"), F.lit(1))) - 1).cast("int").alias("kind"),
-            F.split_part(s, F.lit(":"), F.lit(3)).cast("int").alias("end"),
-        ),
-    )
-    every = F.transform(F.array_sort(F.concat(base, "added")), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"]))
-    return scanned.join(added, "doc_id", "left").select(
-        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base", F.coalesce(F.array_join(every, ","), "base").alias("spans")
-    )
+    marked = mark_private_data(documents.select("doc_id", "text"), "spans")
+    counts = [(F.size(F.split("spans", f"{kind}:")) - 1).cast("long").alias(f"n_{kind}") for kind in KINDS[:4]]
+    base = F.array_join(F.filter(F.split("spans", ","), lambda s: ~s.rlike("^(generalise|remove):")), ",")
+    return marked.select("doc_id", *counts, base.alias("base"), "spans")
 
 
 def redact(text: str, spans: str) -> str:

@@ -166,6 +166,14 @@ def test_words_that_give_an_entity_away_are_treated(spark):
     assert not any("Zembrowski" in r.text or "555" in r.text for r in cleaned.where("doc_id < 12").collect())
 
 
+def test_words_that_give_an_entity_away_are_treated_wherever_they_stand(spark):
+    draw = random.Random(14)  # an invented person and number
+    texts = [f"Zembrowski {prose(draw, 60)} Zembrowski at +1 212 555 0100 {prose(draw, 30)}" for _ in range(12)]
+    texts += [f"{prose(draw, 30)} (ZEMBROWSKI) {prose(draw, 30)}"] + [prose(draw, 80) for _ in range(200)]
+    cleaned = private_data.remove_private_data(table(spark, texts)).collect()
+    assert len(cleaned) == len(texts) and not any("zembrowski" in r.text.lower() for r in cleaned)
+
+
 def contamination_by_force(texts, items):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     result = {}

@@ -201,13 +201,10 @@ def redact(text: str, spans: str) -> str:
 
 def remove_private_data(documents: DataFrame) -> DataFrame:
     """All documents, with personal data and revealing terms replaced in ``text``; other columns stay as they are."""
-    found = find_private_data(documents).where(F.col("spans") != "").select("doc_id", "spans").distinct()
-    key, marks = fresh(documents, "private_id"), fresh(documents, "private_spans")
-    found = found.toDF(key, marks)
+    marks = fresh(documents, "private_spans")
 
     @F.pandas_udf("string")
     def clean(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([redact(t, s) if t and s else t for t, s in zip(text, spans)], dtype=object)
 
-    joined = documents.join(found, documents["doc_id"] == found[key], "left")
-    return joined.withColumn("text", clean("text", marks)).select(*[F.col(f"`{c}`") for c in documents.columns])
+    return mark_private_data(documents, marks).withColumn("text", clean("text", marks)).drop(marks)

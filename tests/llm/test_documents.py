@@ -174,6 +174,12 @@ def test_words_that_give_an_entity_away_are_treated_wherever_they_stand(spark):
     assert len(cleaned) == len(texts) and not any("zembrowski" in r.text.lower() for r in cleaned)
 
 
+def test_personal_data_goes_from_rows_without_id(spark):
+    rows = [(None, "write to a.b@example.com", "s", "x"), (1, "call +1 212 555 0100", "s", "x"), (1, "no data", "s", "x")]  # made up
+    cleaned = private_data.remove_private_data(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r.text for r in cleaned) == ["call <PHONE>", "no data", "write to <EMAIL>"]
+
+
 def contamination_by_force(texts, items):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     result = {}

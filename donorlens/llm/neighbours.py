@@ -59,8 +59,8 @@ def search(vectors: np.ndarray, queries: np.ndarray, wanted: int) -> list[np.nda
         else:
             rows = np.arange(len(unit))  # too few lie near: compare with all of the block
             scores = unit @ query
-        keep = np.argsort(-scores, kind="stable")[: 2 * wanted]
-        result.append(rows[keep])
+        last = np.sort(scores)[-min(2 * wanted, len(scores))]
+        result.append(rows[scores >= last - 1e-9])  # all that tie with the last, for ids to decide
     return result
 
 

@@ -36,6 +36,13 @@ def test_neighbours_find_nine_tenths_of_the_true_ones(spark):
     assert [found[0][k][0] for k in range(1, 6)] == [1, 2, 3, 4, 5]
 
 
+def test_ties_of_many_parallel_vectors_go_to_the_smallest_ids(spark):
+    rows = [(i, [3.0 * 2.0**i, 4.0 * 2.0**i]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([(100, [1.0, 1.0])], vectors.schema)
+    assert [r.vec_id for r in neighbours.nearest_neighbours(vectors, asked).orderBy("rank").collect()] == [0, 1, 2, 3, 4]
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in neighbours.nearest_neighbours(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 0.0)]

@@ -231,8 +231,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
 
 
 def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each near-duplicate class, the one with the smallest id, with all columns."""
-    key = fresh(documents, "copy_id")
-    copies = near_duplicate_classes(documents, similarity).where(F.col("doc_id") != F.col("class_id"))
-    copies = copies.select(F.col("doc_id").alias(key))
-    return documents.join(copies, documents["doc_id"] == copies[key], "left_anti")
+    """One row of each near-duplicate class, the one with the smallest id, with all columns.
+
+    Repeated ids and rows without id are told apart; an id goes before none.
+    """
+    scratch, key = Scratch(documents.sparkSession, "unique-documents"), fresh(documents, "row_key")
+    rows = scratch.save(documents.withColumn(key, F.monotonically_increasing_id()), "rows")
+    classes = near_duplicate_classes(rows.select(F.col(key).alias("doc_id"), "text"), similarity).toDF(key, "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col(key).alias("key"))
+    first = rows.select("doc_id", key).join(classes, key).groupBy("class_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.key").alias(key)), key, "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -111,6 +111,14 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(table(spark, [])).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    draw = random.Random(13)
+    one, two, three = (prose(draw, 50) for _ in range(3))
+    rows = [(None, one), (4, one), (4, one), (9, one), (None, two), (None, two), (4, three), (None, None), (5, "")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame([(*r, "s", "x") for r in rows], DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(4, one), (0, two), (4, three), (0, ""), (5, "")])
+
+
 def test_close_pairs_within_a_large_template_family_are_linked(spark):
     draw = random.Random(12)  # all share the template; only the two texts of a pair are similar enough
     template, texts = prose(draw, 300), []

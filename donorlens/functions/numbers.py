@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+def trimmed(text: Column) -> Column:
+    """Text without surrounding white space of any script."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def lenient_count(text: str | Column) -> Column:
     """Read a hand-edited count as a decimal number, surrounding white space ignored.
 
@@ -17,8 +22,8 @@ def lenient_count(text: str | Column) -> Column:
     to 3.
     """
     c = F.col(text) if isinstance(text, str) else text
-    trimmed = F.regexp_replace(c, r"^[\s\u00a0]+|[\s\u00a0]+$", "")
-    return F.when(trimmed.rlike(NUMBER), trimmed.try_cast("decimal(28,6)"))
+    bare = trimmed(c)
+    return F.when(bare.rlike(NUMBER), bare.try_cast("decimal(28,6)"))
 
 
 def zero_if_null(c: Column) -> Column:

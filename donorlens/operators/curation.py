@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.functions.numbers import trimmed
 from donorlens.operators.trends import TOTAL_LABEL
 
 # Typed at the desk when a donor's card is missing; it is no person.
@@ -33,11 +34,6 @@ def left_out_visits(visits: DataFrame, placeholder: str = PLACEHOLDER_DONOR) ->
     return visits.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def trimmed(text: Column) -> Column:
-    """Text without surrounding white space of any script."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-
-
 def whole_number(text: Column) -> Column:
     """A published count as a number if it consists of digits only; null otherwise."""
     bare = trimmed(text.cast("string"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.operators.curation import PLACEHOLDER_DONOR, trimmed
+from donorlens.functions.numbers import trimmed
+from donorlens.operators.curation import PLACEHOLDER_DONOR
 
 HORIZON = 365
 # Donors that a cell of the rate table borrows from all donors, so that small cells stay moderate.

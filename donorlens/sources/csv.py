@@ -7,26 +7,29 @@ extra columns or another column order loads correctly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
-def read_csv_by_name(spark: SparkSession, paths: str | Iterable[str], schema: StructType) -> DataFrame:
+def read_csv_by_name(
+    spark: SparkSession, paths: str | Iterable[str], schema: StructType, also: Sequence[Column] = ()
+) -> DataFrame:
     """Read header CSV files, then select ``schema``'s columns by name and cast them.
 
     Files passed together must share one header line; use
     ``read_csv_files_by_name`` for files whose headers may differ.  Empty
     fields read as null.  A field that does not parse as the declared type, and
-    a declared column that is missing from the header, raise.
+    a declared column that is missing from the header, raise.  ``also`` adds
+    columns made from the file's ``_metadata``.
     """
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.option("header", True).option("inferSchema", False).csv(list(paths))
-    return raw.select([_parsed(field).alias(field.name) for field in schema.fields])
+    return raw.select([_parsed(field).alias(field.name) for field in schema.fields] + list(also))
 
 
 def _parsed(field: StructField) -> Column:
@@ -38,30 +41,31 @@ def _parsed(field: StructField) -> Column:
     return F.when(unread, F.raise_error(message).cast(field.dataType)).otherwise(value)
 
 
-# How many header reads run at once.
-HEADER_READERS = 16
+def files_by_header(spark: SparkSession, paths: Iterable[str]) -> list[list[str]]:
+    """CSV files grouped by their header line, which one Spark job finds for all files.
 
-
-def header_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names in one file's header line, as Spark's CSV reader parses them."""
-    return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
-
-
-def read_csv_files_by_name(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
+    Only the first block of each file is read.  One task reads it in order, so
+    its first line that isn't blank is the header.
+    """
+    paths = list(paths)
+    lines = spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    first = lines.where((F.col("file_block_start") == 0) & (F.trim("value") != "")).groupBy("file_path").agg(F.first("value").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
+    found = [[unquote(path) for path in row["files"]] for row in groups]
+    if sum(map(len, found)) < len(set(paths)):
+        raise ValueError(f"CSV files without a header line among {sorted(paths)[0]} and {len(paths) - 1} more")
+    return found
+
+
+def read_csv_files_by_name(
+    spark: SparkSession, paths: Iterable[str], schema: StructType, also: Sequence[Column] = ()
+) -> DataFrame:
     """Read header CSV files whose column order or extra columns may differ from file to file.
 
-    Files are grouped by their header (Spark reads only the first line of
-    each file to find it; these small jobs are submitted concurrently) and
-    each group is read on its own, so every file
-    binds its columns by its own header; the groups are then unioned.
+    Files are grouped by their header and each group is read on its own, so every
+    file binds its columns by its own header; the groups are then unioned.
     """
-    paths = list(paths)
-    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
-        headers = list(pool.map(lambda p: header_columns(spark, p), paths))
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path, header in zip(paths, headers):
-        groups.setdefault(header, []).append(path)
-    parts = [read_csv_by_name(spark, sorted(files), schema) for _, files in sorted(groups.items())]
+    parts = [read_csv_by_name(spark, files, schema, also) for files in files_by_header(spark, paths)]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -2,10 +2,11 @@
 
 The landing folder is watched by a Structured Streaming ``binaryFile``
 source that lists only file paths (file contents are never loaded into
-rows).  For each micro-batch the new files are grouped by version and read
-as CSV with columns bound by each file's own header, so files with extra
-columns or another column order load correctly, even within one version; other file types are skipped by the
-path filter.  The streaming checkpoint records which files were taken, so a
+rows).  The new files of a micro-batch are read together as CSV, with columns
+bound by each file's own header, so files with extra columns or another column
+order load correctly, even within one version.  The number of Spark jobs grows
+with the number of different headers, not of files.  Other file types are
+skipped by the path filter.  The streaming checkpoint records which files were taken, so a
 rerun takes only new versions and a stopped run resumes without loss or
 repeats.
 """
@@ -40,15 +41,16 @@ def landed_files(spark: SparkSession, landing: str, glob: str = "*.csv") -> Data
 
 
 def read_landed(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Read landed files of one version: CSV bound by header name, or Parquet selected by name."""
+    """Read landed files with the ``version`` of their folder: CSV bound by header name, or Parquet selected by name."""
+    version = version_of_path("_metadata.file_path").alias("version")
     csv = [p for p in paths if p.endswith(".csv")]
     parquet = [p for p in paths if not p.endswith(".csv")]
     parts = []
     if csv:
-        parts.append(read_csv_files_by_name(spark, csv, schema))
+        parts.append(read_csv_files_by_name(spark, csv, schema, [version]))
     if parquet:
         raw = spark.read.parquet(*parquet)
-        parts.append(raw.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]))
+        parts.append(raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields], version))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -65,17 +67,10 @@ def ingest_batch(
     files = batch.select("version", "path").distinct().collect()
     if astray := sorted(row["path"] for row in files if not row["version"]):
         raise ValueError(f"no folder version=<yyyyMMddTHHmmssZ> holds {astray[0]}")
-    by_version: dict[str, list[str]] = {}
-    for row in files:
-        by_version.setdefault(row["version"], []).append(row["path"])
-    if not by_version:
+    if not files:
         return []
-    parts = [read_landed(spark, sorted(paths), schema).withColumn("version", F.lit(v)) for v, paths in sorted(by_version.items())]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    write_version_batch(rows, store, batch_id)
-    return sorted(by_version)
+    write_version_batch(read_landed(spark, sorted(row["path"] for row in files), schema), store, batch_id)
+    return sorted({row["version"] for row in files})
 
 
 def run_available(

@@ -79,9 +79,10 @@ def run_available(
     on_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> None:
     """Process everything available now through ``on_batch`` and stop; progress goes to ``checkpoint``."""
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()

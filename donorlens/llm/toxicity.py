@@ -13,14 +13,14 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import fresh
-
 WORD = re.compile(r"\w+")
 EDGE = ".,;:!?()[]{}<>*#$%&/\\|~^_+=-…¡¿'’‘`\"“”„«»‹›"
 OPENING, CLOSING = tuple("\"“„«‹‘"), tuple("\"”“»›’")
@@ -210,6 +210,11 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample: int = 1000) -
     return Lexicon(terms, max(threshold, FUZZY_WEIGHT / 2))
 
 
+def scores(texts, lexicon: Lexicon, matcher: Matcher) -> list[float]:
+    """The score of each text, from 0 to 1; a half where its matches add up to the lexicon's threshold."""
+    return [1 - 0.5 ** (raw_score(matcher, text) / lexicon.threshold) for text in texts]
+
+
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Score every whole text: doc_id, held_out, score (0 to 1), predicted (1 from 0.5).
 
@@ -219,8 +224,8 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     def run(batches):
         matcher = Matcher(lexicon)
         for batch in batches:
-            scores = [1 - 0.5 ** (raw_score(matcher, t.as_py()) / lexicon.threshold) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+            found = scores((t.as_py() for t in batch.column("text")), lexicon, matcher)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.float64())], names=["doc_id", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
@@ -228,7 +233,15 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def remove_toxic(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The documents that score below 0.5, with all their columns; rows without doc_id are kept."""
-    key = fresh(documents, "toxic_id")
-    toxic = score_toxicity(documents, lexicon).where("predicted = 1").select(F.col("doc_id").alias(key))
-    return documents.join(toxic, documents["doc_id"] == toxic[key], "left_anti")
+    """The documents that score below 0.5, with all their columns.
+
+    Each row is judged by its own text, so repeated and missing ids don't matter.
+    """
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = Matcher(lexicon)
+        for texts in batches:
+            yield pd.Series(scores(texts, lexicon, matcher), dtype="float64")
+
+    return documents.where(score("text") < 0.5)

@@ -21,7 +21,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.common import Scratch, fresh
@@ -34,6 +34,8 @@ LEADERS = 8
 #: Texts whose signatures are drawn in one step.
 TOGETHER = 100
 CACHED_WORDS = 500_000
+#: The bitmap that chooses texts has 2^26 places, in parts of Spark's bitmap size.
+FILTER_PARTS, PART_BYTES = 2048, 4096
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -129,6 +131,36 @@ def _fingerprints(batches):
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "bands"])
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that marks the places of all ``doc_id`` values, and of a few others by chance."""
+    place = _place() + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmap = np.zeros((FILTER_PARTS, PART_BYTES), np.uint8)
+    for row in parts.collect():
+        bitmap[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_PARTS * PART_BYTES * 8))
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and shingles of the ``wanted`` documents and a few others.
+
+    Texts are chosen by a bitmap of the wanted ids, where they are read: joining
+    them with the ids would first send all texts over the network.
+    """
+    bitmap = id_filter(wanted)
+
+    def run(batches):
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            yield from _shingle_sets([batch.filter(pa.array((bitmap[place >> 3] >> (place & 7) & 1).astype(bool)))])
+
+    return docs.select("doc_id", "text", _place().alias("place")).mapInArrow(run, "doc_id long, shingles array<int>")
+
+
 def _shingle_sets(batches):
     hashes = WordHashes()
     for batch in batches:
@@ -218,7 +250,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     pairs = scratch.save(pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = scratch.save(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<int>"), "shingles")
+    sets = scratch.save(shingle_sets(docs, wanted), "shingles")
     labels = connected(linked(pairs, sets, similarity), scratch)
     rest = scratch.save(pairs_without_leader(crowded, ahead, labels, sets, similarity, scratch), "rest")
     classes = linked(rest, sets, similarity)
@@ -234,8 +266,17 @@ def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     """One row of each near-duplicate class, the one with the smallest id, with all columns.
 
     Repeated ids and rows without id are told apart; an id goes before none.
+    Such rows need a key of their own, for which all documents are written once
+    more.  Documents with one id each are judged by it.
     """
-    scratch, key = Scratch(documents.sparkSession, "unique-documents"), fresh(documents, "row_key")
+    scratch = Scratch(documents.sparkSession, "unique-documents")
+    ids = documents.groupBy("doc_id").count().where((F.col("count") > 1) | F.col("doc_id").isNull())
+    if ids.isEmpty():
+        classes = near_duplicate_classes(documents, similarity)
+        others = scratch.save(classes.where("doc_id != class_id").select("doc_id"), "others")  # saved, so that Spark knows its size
+        return documents.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+
+    key = fresh(documents, "row_key")
     rows = scratch.save(documents.withColumn(key, F.monotonically_increasing_id()), "rows")
     classes = near_duplicate_classes(rows.select(F.col(key).alias("doc_id"), "text"), similarity).toDF(key, "class_id")
     order = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col(key).alias("key"))

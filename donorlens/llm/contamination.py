@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import fresh
+from donorlens.llm.common import Scratch, fresh
 
 WINDOW = 13
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -127,8 +127,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     ).withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents that aren't contaminated, with all their columns; rows without doc_id are kept."""
-    key = fresh(documents, "contaminated_id")
-    bad = find_contamination(documents, benchmark, window).where("contaminated").select(F.col("doc_id").alias(key))
-    return documents.join(bad, documents["doc_id"] == bad[key], "left_anti")
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_grams: int = 200_000) -> DataFrame:
+    """The documents that aren't contaminated, as ``find_contamination`` says, with all their columns.
+
+    Each row is judged by its own text, known by its digest, so repeated and
+    missing ids don't matter.  The digests of contaminated texts are saved first:
+    Spark then knows their size, and shuffles the documents only if they are too
+    many to travel with the tasks.
+    """
+    digest, text = fresh(documents, "text_digest"), documents.select(F.md5("text").alias("doc_id"), "text")
+    bad = find_contamination(text, benchmark, window, block_grams).where("contaminated").select(F.col("doc_id").alias(digest))
+    bad = Scratch(documents.sparkSession, "decontamination").save(bad, "contaminated")
+    return documents.join(bad, F.md5(documents["text"]) == bad[digest], "left_anti")

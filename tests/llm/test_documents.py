@@ -281,3 +281,28 @@ def test_addresses_with_very_long_parts_are_judged_by_value():
     assert private_data.base_spans(f"1.2.3.{zeros}7") == [(0, 1, 5007)]
     assert private_data.base_spans(f"1.2.3.{zeros}") == [(0, 1, 5006)]
     assert private_data.base_spans(f"1.2.3.{nines}") == []
+
+
+def test_filters_judge_each_row_by_its_own_text(spark):
+    """Repeated and missing ids neither save a bad text nor condemn a good one.  The insult is an invented word."""
+    passage = prose(random.Random(21), 30)
+    good = prose(random.Random(22), 40)
+    insult = "you are a grumwit"
+    rows = [(1, good), (1, insult), (None, insult), (None, good), (1, passage), (None, passage), (2, None), (2, "")]
+    docs = spark.createDataFrame([(*r, "s", "x") for r in rows], DOCS).selectExpr("*", "1 as w", "2 as hits", "3 as `row`")
+    bench = spark.createDataFrame([("q", passage)], "item_id string, text string")
+    count = lambda df: sorted((r.doc_id or 0, r.text or "") for r in df.collect())
+    left = lambda gone: sorted((i or 0, t or "") for i, t in rows if t != gone)
+    kept = toxicity.remove_toxic(docs, toxicity.Lexicon(("grumwit",)))
+    assert count(kept) == left(insult) and kept.columns == docs.columns
+    for block_grams in (200_000, 7):
+        kept = contamination.remove_contaminated(docs, bench, block_grams=block_grams)
+        assert count(kept) == left(passage) and kept.columns == docs.columns
+
+
+def test_shingles_are_made_for_all_wanted_texts_and_few_others(spark):
+    docs = spark.range(0, 20_000).selectExpr("id as doc_id", "concat('a b c d e f ', id) as text")
+    wanted = docs.where("doc_id % 10 = 0").select("doc_id")
+    found = {r.doc_id for r in near_duplicates.shingle_sets(docs, wanted).collect()}
+    assert found >= set(range(0, 20_000, 10)) and len(found) < 2_100
+    assert near_duplicates.shingle_sets(docs, wanted.limit(0)).count() == 0

@@ -24,7 +24,7 @@ SLICES = 32
 def canonical_url(url) -> F.Column:
     """A URL without scheme, ``www.``, default port, fragment, tracking parameters and closing slash, its host in lower case."""
     bare = F.regexp_replace(F.trim(url), r"#.*$", "")
-    bare = F.regexp_replace(bare, r"(?<=[?&])(utm_[a-z]+|ref|fbclid|gclid|sessionid)=[^&]*(&|$)", "")
+    bare = F.regexp_replace(bare, r"(?<=[?&])(utm_[a-z]+|fbclid|gclid|sessionid)=[^&]*(&|$)", "")
     bare = F.regexp_replace(bare, r"^[A-Za-z][A-Za-z0-9+.-]*://(www\.)?", "")
     bare = F.regexp_replace(F.regexp_replace(bare, r"[?&/]+$", ""), r"^([^/?]*):(80|443)(?=[/?]|$)", "$1")
     host = F.regexp_extract(bare, r"^[^/?]*", 0)
@@ -36,6 +36,11 @@ def _lower_keys(headers) -> F.Column:
     return F.map_from_arrays(names, F.transform(names, lambda n: F.element_at(F.map_values(F.map_filter(headers, lambda k, _: F.lower(k) == n)), 1)))
 
 
+def _strong(validator) -> F.Column:
+    """A validator without the mark of a weak one, which doesn't count when asking for changes."""
+    return F.regexp_replace(validator, r"^\s*W/", "")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The response behind each revisit.
 
@@ -72,7 +77,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     found = found.join(F.broadcast(carried), ["key", "slice"], "left").withColumn("full", F.coalesce("near", "carried"))
     differs = F.coalesce(F.col("payload_digest") != F.col("full.payload_digest"), F.lit(False))
     for name in VALIDATORS:
-        differs |= F.coalesce(F.get(F.map_values(F.map_filter("headers", lambda k, _: k == name)), F.lit(0)) != F.col("full.headers")[name], F.lit(False))
+        sent = F.get(F.map_values(F.map_filter("headers", lambda k, _: k == name)), F.lit(0))
+        differs |= F.coalesce(_strong(sent) != _strong(F.col("full.headers")[name]), F.lit(False))
     outcome = F.when(F.col("full").isNull(), "missing").when(differs, "changed").otherwise("resolved")
     updates = F.map_filter("headers", lambda k, _: k.isin(*PERMITTED))
     kept = F.map_filter("full.headers", lambda k, _: ~F.array_contains(F.map_keys(updates), k))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 HOT_HOSTS = 200
 SALTS = 32
+#: An IP address as a host: it has no parent domains.
+ADDRESS = r"^(\[.*\]|[0-9]+(\.[0-9]+){3})$"
 
 
 def list_intervals(changes: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def list_intervals(changes: DataFrame) -> DataFrame:
 
 def host_of(url) -> F.Column:
     """The host name of a URL in lower case, without user, port or closing dot; null where there is none."""
-    host = F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    host = F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)", 1))
     return F.nullif(F.rtrim(host, F.lit(".")), F.lit(""))
 
 
@@ -46,6 +48,7 @@ def filter_urls(captures: DataFrame, changes: DataFrame) -> DataFrame:
     hosts = pages.groupBy("host").count().where(F.col("host").isNotNull())
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    parents = F.when(F.col("host").rlike(ADDRESS), F.array("host")).otherwise(parents)
     entry = F.struct("category", "valid_from", "valid_to")
     rules = list_intervals(changes).groupBy("domain").agg(F.collect_list(entry).alias("entries"))
     listed = hosts.select("host", F.explode(parents).alias("domain")).join(rules, "domain").groupBy("host").agg(F.flatten(F.collect_list("entries")).alias("entries"))

@@ -291,8 +291,8 @@ def test_filters_judge_each_row_by_its_own_text(spark):
     rows = [(1, good), (1, insult), (None, insult), (None, good), (1, passage), (None, passage), (2, None), (2, "")]
     docs = spark.createDataFrame([(*r, "s", "x") for r in rows], DOCS).selectExpr("*", "1 as w", "2 as hits", "3 as `row`")
     bench = spark.createDataFrame([("q", passage)], "item_id string, text string")
-    count = lambda df: sorted((r.doc_id or 0, r.text or "") for r in df.collect())
-    left = lambda gone: sorted((i or 0, t or "") for i, t in rows if t != gone)
+    count = lambda df: sorted((r.doc_id or 0, r.text or "") for r in df.collect())
+    left = lambda gone: sorted((i or 0, t or "") for i, t in rows if t != gone)
     kept = toxicity.remove_toxic(docs, toxicity.Lexicon(("grumwit",)))
     assert count(kept) == left(insult) and kept.columns == docs.columns
     for block_grams in (200_000, 7):

@@ -99,3 +99,24 @@ def test_revisits_take_the_latest_earlier_response(spark):
     for i in range(1, 100):
         assert (got[100 + i].response_id, got[100 + i].outcome) == ((i - 1) // 2, "resolved")
         assert got[100 + i].headers == {"etag": str((i - 1) // 2), "server": "s", "date": "new"}
+
+
+def test_addresses_as_hosts_have_no_parent_domains(spark):
+    day = dt.datetime(2024, 1, 1)
+    urls = ["http://[2001:db8::1]:80/x", "http://1.2.3.4/", "http://a.b.4/"]
+    captures = spark.createDataFrame([(i, url, day) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    changes = [(domain, "c", "add", day) for domain in ("4", "3.4", "[2001:db8::1]")]
+    found = url_lists.filter_urls(captures, spark.createDataFrame(changes, "domain string, category string, action string, changed_at timestamp"))
+    assert {(r.page_id, r.host, r.blocked) for r in found.collect()} == {(0, "[2001:db8::1]", True), (1, "1.2.3.4", False), (2, "a.b.4", True)}
+
+
+def test_revisits_keep_pages_apart_and_accept_weak_validators(spark):
+    at = lambda hour: dt.datetime(2024, 1, 1, hour)
+    rows = [
+        (1, "response", "http://x.org/p?ref=main", at(1), 200, {"ETag": '"v1"'}, "d1"),
+        (2, "response", "http://x.org/p?ref=dev", at(2), 200, {"ETag": '"v2"'}, "d2"),
+        (3, "revisit", "http://x.org/p?ref=main&utm_source=y", at(3), 304, {"etag": 'W/"v1"'}, None),
+    ]
+    schema = "record_id long, kind string, url string, fetched_at timestamp, status int, headers map<string,string>, payload_digest string"
+    (found,) = revisits.resolve_revisits(spark.createDataFrame(rows, schema)).collect()
+    assert (found.response_id, found.outcome, found.payload_digest) == (1, "resolved", "d1")

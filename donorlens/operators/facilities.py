@@ -57,7 +57,7 @@ def site_overlap(
     group, each = F.pmod(F.hash("site_id"), F.lit(GROUPS)), F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1)))
     one = donors.select(F.col("site_id").alias("site_a"), F.col("donors").alias("a"), group.alias("i"), each.alias("j"))
     other = donors.select(F.col("site_id").alias("site_b"), F.col("donors").alias("b"), each.alias("i"), group.alias("j"))
-    estimate = lambda sketch: F.theta_sketch_estimate(sketch).cast("double")
+    estimate = lambda sketch: F.theta_sketch_estimate(sketch).cast("double")
     return (
         one.join(other, ["i", "j"])
         .where("site_a < site_b")

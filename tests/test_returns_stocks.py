@@ -73,7 +73,7 @@ def test_reconciled_forecasts_are_the_nearest_that_add_up():
     base, noise = np.array([[12.0], [5.0], [4.0]]), np.array([1.0, 2.0, 4.0])
     best = blood_stocks.reconciled(base, noise, parts)
     assert best[0] == pytest.approx(best[1] + best[2])
-    off = lambda x: (((x - base)[:, 0] ** 2) / noise).sum()
+    off = lambda x: (((x - base)[:, 0] ** 2) / noise).sum()
     assert all(off(best) <= off(parts @ (best[1:] + draw.normal(size=(2, 1)))) for _ in range(200))
     missing = blood_stocks.reconciled(np.array([[12.0], [np.nan], [4.0]]), noise, parts)
     assert missing[:, 0] == pytest.approx([12, 8, 4])

@@ -3,10 +3,11 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form.  Other words can reveal whom they belong to: a name that stands
 next to one phone number again and again.  How strongly a term reveals an
-entity is measured over the whole corpus, as the pointwise mutual information
-of the two relative to the information content of the entity: 1 means that the
-term only occurs beside it.  Terms above a threshold are generalised, terms
-near certainty are removed, wherever they stand in the corpus.
+entity is measured over the whole corpus: of the bits it takes to name the
+entity, the share that a reader saves who sees the term in a document.  1 means
+that every document with the term also has the entity beside it.  Terms above a
+threshold are generalised, terms near certainty are removed, wherever they stand
+in the corpus.
 """
 
 from __future__ import annotations
@@ -33,9 +34,12 @@ DIGIT = re.compile("[0-9]")
 WORD = re.compile(r"\w+")
 NEAR, NEAR_LETTERS = 5, 120
 GENERALISE, REMOVE = 0.6, 0.8
+#: An entity counts for at most so many bits: it is given away by a term that has it in half of its documents
+#: (a bit is left to guess), and not by one that mostly occurs elsewhere, however large the corpus.
+BITS = 2.5
 SUPPORT = 3
 BLOCK = 200_000
-MENTIONS = pa.schema([("entity", pa.string()), ("term", pa.string()), ("place", pa.int64())])
+MENTIONS = pa.schema([("entity", pa.string()), ("term", pa.string()), ("place", pa.int64()), ("first", pa.int64())])
 
 
 def passes_luhn(digits: str) -> bool:
@@ -70,17 +74,26 @@ def as_text(spans) -> str:
 
 
 def mentions(text: str, spans) -> list[dict]:
-    """The words around each entity, which might reveal it; ``place`` tells different surroundings apart."""
-    found = []
+    """The words around each entity, which might reveal it, and a row without term for each entity of the text.
+
+    ``place`` tells different surroundings apart; ``first`` is 1 once for each entity and term of the text, else 0.
+    """
+    found, known = [], set()
+
+    def add(entity, term, place):
+        found.append({"entity": entity, "term": term, "place": place, "first": int((entity, term) not in known)})
+        known.add((entity, term))
+
     for start, kind, end in spans:
         left = [(m[0], m.start() + max(0, start - NEAR_LETTERS)) for m in WORD.finditer(text[max(0, start - NEAR_LETTERS) : start])]
         right = [(m[0], m.start() + end) for m in WORD.finditer(text[end : end + NEAR_LETTERS])]
         around = left[-NEAR:] + right[:NEAR]
         place = int.from_bytes(hashlib.blake2b(" ".join(w for w, _ in around).encode(), digest_size=7).digest())
         value = f"{KINDS[kind]}:{text[start:end].lower() if kind < 2 else ''.join(DIGIT.findall(text[start:end]))}"
+        add(value, None, 0)
         for word, at in around:
             if len(word) > 2 and not any(s < at + len(word) and at < e for s, _, e in spans):
-                found.append({"entity": value, "term": word.lower(), "place": place})
+                add(value, word.lower(), place)
     return found
 
 
@@ -91,15 +104,14 @@ def _mentions(batches):
 
 
 def term_counts(documents: DataFrame, terms: frozenset[str]) -> DataFrame:
-    """How often each of some terms occurs in the corpus; the row with a null term counts all words."""
+    """How many documents hold each of some terms; the row with a null term counts all documents."""
 
     def run(batches):
         found: Counter = Counter()
         for batch in batches:
             for text in batch.column("text"):
-                words = WORD.findall((text.as_py() or "").lower())
-                found[None] += len(words)
-                found.update(filter(terms.__contains__, words))
+                found[None] += 1
+                found.update(terms.intersection(WORD.findall((text.as_py() or "").lower())))
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["term", "n"])
 
     return documents.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -108,12 +120,13 @@ def term_counts(documents: DataFrame, terms: frozenset[str]) -> DataFrame:
 def revealing_terms(documents: DataFrame, near: DataFrame, scratch: Scratch) -> DataFrame:
     """The terms whose disclosure of some entity reaches a threshold, with the strongest kind of treatment.
 
-    Only different surroundings count, so that copies of a passage aren't taken
-    for evidence, and a pair needs at least three of them.
+    A pair needs three different surroundings, so that copies of one passage
+    aren't taken for evidence.
     """
-    seen = near.select("entity", "term", "place").distinct()
-    entities = seen.select("entity", "place").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = scratch.save(seen.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT), "pairs")
+    entities = near.where("term is null").groupBy("entity").agg(F.sum("first").alias("n_entity"))
+    seen = near.where("term is not null").groupBy("entity", "term", "place").agg(F.sum("first").alias("first"))
+    together = seen.groupBy("entity", "term").agg(F.count("*").alias("places"), F.sum("first").alias("together"))
+    pairs = scratch.save(together.where(F.col("places") >= SUPPORT), "pairs")
     terms = pairs.select("term").distinct()
     blocks = -(-terms.count() // BLOCK)
     counts = scratch.spark.createDataFrame([], "term string, n long")
@@ -122,11 +135,9 @@ def revealing_terms(documents: DataFrame, near: DataFrame, scratch: Scratch) ->
         counts = counts.union(term_counts(documents, frozenset(r.term for r in own.collect())))
     counts = scratch.save(counts, "counts")
     total = counts.where(F.col("term").isNull()).agg(F.max("n")).first()[0] or 1
-    window = 2.0 * NEAR / total  # the chance that a given word of the corpus lies beside a given place
     rated = pairs.join(entities, "entity").join(counts.where(F.col("term").isNotNull()), "term")
-    information = -F.log(F.least(F.lit(0.5), F.col("n_entity") * window))
-    shared = F.log(F.col("together") / F.col("n_entity") / F.least(F.lit(1.0), F.col("n") * window))
-    disclosure = shared / information
+    content = F.least(F.lit(BITS), -F.log2(F.col("n_entity") / total))
+    disclosure = F.when(content > 0, 1 + F.log2(F.col("together") / F.col("n")) / content)  # an entity of all documents is no secret
     kind = F.when(disclosure >= REMOVE, KINDS.index("remove")).when(disclosure >= GENERALISE, KINDS.index("generalise"))
     return rated.select("term", kind.alias("kind")).where("kind is not null").groupBy("term").agg(F.max("kind").alias("kind"))
 
@@ -164,7 +175,7 @@ def _marker(terms: dict[str, int]):
 def mark_private_data(documents: DataFrame, name: str) -> DataFrame:
     """The documents with a new column ``name``: all spans of each text, as ``find_private_data`` gives them."""
     scratch = Scratch(documents.sparkSession, "private-data")
-    near = scratch.save(documents.select("text").mapInArrow(_mentions, "entity string, term string, place long"), "mentions")
+    near = scratch.save(documents.select("text").mapInArrow(_mentions, "entity string, term string, place long, first long"), "mentions")
     terms = scratch.save(revealing_terms(documents, near, scratch), "terms")
     blocks = max(1, -(-terms.count() // BLOCK))
     marked = documents.withColumn(name, F.lit(None).cast("string"))

@@ -5,8 +5,9 @@ Its validators must match that response; the permitted headers of the revisit
 then replace those of the response.
 
 A URL may hold a large part of all records.  The time line of such a URL is cut
-into slices of about equal size, which are joined in parallel; the last response
-of each slice is carried into the next ones.
+into slices of about a thousandth of all records, which are joined in parallel;
+the last response of each slice is carried into the next ones.  Revisits without
+URL or time find nothing and skip the join.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 #: Headers that a not-modified answer may update.
 PERMITTED = ("cache-control", "content-location", "date", "etag", "expires", "vary")
 VALIDATORS = ("etag", "last-modified")
-BUSY = 100
-SLICES = 32
+#: A URL is cut where it has more than a SLICES-th of all records (and more than LEAST), so at most SLICES URLs are.
+SLICES, LEAST = 1_000, 1_000
 
 
 def canonical_url(url) -> F.Column:
@@ -59,22 +60,30 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ).where(((F.col("kind") == "response") & (F.col("status") == 200) & F.col("key").isNotNull() & F.col("fetched_at").isNotNull()) | (F.col("kind") == "revisit"))
     response = F.when(F.col("kind") == "response", F.struct("record_id", "headers", "payload_digest"))
     known = known.withColumn("response", response)
-
-    busy = known.groupBy("key").count().orderBy(F.desc("count"), "key").limit(BUSY).select("key")
-    cuts = [i / SLICES for i in range(1, SLICES)]
-    bounds = known.join(F.broadcast(busy), "key").groupBy("key").agg(F.percentile_approx(F.unix_micros("fetched_at"), cuts).alias("bounds"))
-    sliced = known.join(F.broadcast(bounds), "key", "left")  # at most BUSY rows
+    dated = F.col("key").isNotNull() & F.col("fetched_at").isNotNull()
+    aside = known.where(~dated).withColumn("full", F.lit(None).cast(known.schema["response"].dataType))
+    known = known.where(dated)
+
+    most = max(LEAST, known.count() // SLICES)
+    busy = known.groupBy("key").count().where(F.col("count") > most)
+    cuts = F.percentile_approx(F.unix_micros("fetched_at"), [i / SLICES for i in range(1, SLICES)]).alias("cuts")
+    every = F.greatest(F.lit(1), F.floor(SLICES * F.lit(most) / F.col("count"))).cast("int")  # so that a slice holds about ``most`` records
+    bounds = known.join(F.broadcast(busy), "key").groupBy("key", "count").agg(cuts)
+    bounds = bounds.select("key", F.array_distinct(F.filter("cuts", lambda _, i: (i + 1) % every == 0)).alias("bounds"))
+    sliced = known.join(F.broadcast(bounds), "key", "left")  # at most SLICES rows, with at most twice as many bounds in all
     number = F.coalesce(F.size(F.filter("bounds", lambda b: b < F.unix_micros("fetched_at"))), F.lit(0))
     sliced = sliced.withColumn("slice", F.when(F.col("bounds").isNull(), 0).otherwise(number))
 
     earlier = Window.partitionBy("key", "slice").orderBy("fetched_at", F.desc("kind"), "record_id").rowsBetween(Window.unboundedPreceding, -1)
     latest = F.max_by("response", F.struct("fetched_at", "record_id"))
     ends = sliced.where(F.col("bounds").isNotNull() & F.col("response").isNotNull()).groupBy("key", "slice").agg(latest.alias("last"))
-    later = ends.select("key", F.col("slice").alias("from"), "last", F.explode(F.sequence(F.col("slice") + 1, F.lit(SLICES))).alias("slice"))
-    carried = later.groupBy("key", "slice").agg(F.max_by("last", "from").alias("carried"))  # at most BUSY * SLICES rows
+    slices = bounds.select("key", F.explode(F.sequence(F.lit(0), F.size("bounds"))).alias("slice")).join(ends, ["key", "slice"], "left")
+    before = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("key", "slice", F.last("last", ignorenulls=True).over(before).alias("carried"))  # one row for each slice
 
     found = sliced.withColumn("near", F.last("response", ignorenulls=True).over(earlier)).where("kind = 'revisit'")
     found = found.join(F.broadcast(carried), ["key", "slice"], "left").withColumn("full", F.coalesce("near", "carried"))
+    found = found.select(*aside.columns).union(aside.where("kind = 'revisit'"))
     differs = F.coalesce(F.col("payload_digest") != F.col("full.payload_digest"), F.lit(False))
     for name in VALIDATORS:
         sent = F.get(F.map_values(F.map_filter("headers", lambda k, _: k == name)), F.lit(0))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_HOSTS = 200
-SALTS = 32
+#: A host is spread over several tasks where it has more than a PARTS-th of all captures (and more than LEAST).
+PARTS, LEAST = 1_000, 1_000
 #: An IP address as a host: it has no parent domains.
 ADDRESS = r"^(\[.*\]|[0-9]+(\.[0-9]+){3})$"
 
@@ -53,8 +53,9 @@ def filter_urls(captures: DataFrame, changes: DataFrame) -> DataFrame:
     rules = list_intervals(changes).groupBy("domain").agg(F.collect_list(entry).alias("entries"))
     listed = hosts.select("host", F.explode(parents).alias("domain")).join(rules, "domain").groupBy("host").agg(F.flatten(F.collect_list("entries")).alias("entries"))
 
-    busy = hosts.orderBy(F.desc("count"), "host").limit(HOT_HOSTS).select("host", F.lit(SALTS).alias("salts"))
-    busy = F.broadcast(busy)  # at most HOT_HOSTS rows
+    most = max(LEAST, pages.count() // PARTS)
+    busy = hosts.where(F.col("count") > most).select("host", F.ceil(F.col("count") / most).alias("salts"))
+    busy = F.broadcast(busy)  # at most PARTS rows
     salted = pages.join(busy, "host", "left").withColumn("salt", F.coalesce(F.pmod(F.xxhash64("page_id", "url"), F.col("salts")), F.lit(0)))
     copies = listed.join(busy, "host", "left").withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("salts", F.lit(1)).cast("long") - 1)))
     judged = salted.drop("salts").join(copies.drop("salts"), ["host", "salt"], "left")

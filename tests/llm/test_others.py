@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -120,3 +121,50 @@ def test_revisits_keep_pages_apart_and_accept_weak_validators(spark):
     schema = "record_id long, kind string, url string, fetched_at timestamp, status int, headers map<string,string>, payload_digest string"
     (found,) = revisits.resolve_revisits(spark.createDataFrame(rows, schema)).collect()
     assert (found.response_id, found.outcome, found.payload_digest) == (1, "resolved", "d1")
+
+
+@pytest.mark.parametrize("least", [1_000, 7])
+def test_revisits_equal_brute_force_on_random_time_lines(spark, monkeypatch, least):
+    """The second case cuts the time lines of most pages into slices."""
+    monkeypatch.setattr(revisits, "LEAST", least)
+    draw = random.Random(31)
+    rows = []
+    for i in range(600):
+        url = draw.choice([f"http://x.org/{p}" for p in "aaaaaabbc"] + [None])
+        tag = draw.choice([None, {"ETag": draw.choice("uv")}])
+        kind = draw.choice(["response", "revisit", "revisit", "other"])
+        rows.append((i, kind, url, draw.choice([None, *map(day, range(150))]), draw.choice([200, 200, 500]), tag, None, "clash"))
+    schema = "record_id long, kind string, url string, fetched_at timestamp, status int, headers map<string,string>, payload_digest string, slice string"
+    want = {}
+    for i, kind, url, at, _, tag, *_ in rows:
+        if kind == "revisit":
+            full = [r for r in rows if r[1] == "response" and r[4] == 200 and r[2] == url and url and at and r[3] and r[3] < at]
+            best = max(full, key=lambda r: (r[3], r[0]), default=None)
+            differs = best and tag and best[5] and tag["ETag"] != best[5]["ETag"]
+            want[i] = (best and best[0], "missing" if best is None else "changed" if differs else "resolved")
+    records = spark.createDataFrame(rows, schema)
+    assert {r.record_id: (r.response_id, r.outcome) for r in revisits.resolve_revisits(records).collect()} == want
+    assert revisits.resolve_revisits(records.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("least", [1_000, 7])
+def test_url_filter_equals_brute_force_on_random_lists(spark, monkeypatch, least):
+    """The second case spreads most hosts over several tasks."""
+    monkeypatch.setattr(url_lists, "LEAST", least)
+    draw = random.Random(32)
+    hosts = ["a.x.org", "a.x.org", "a.x.org", "x.org", "b.org", "c.b.org"]
+    changes = list({(draw.choice(hosts), draw.choice("pq"), day(draw.randrange(60))): draw.choice(["add", "remove"]) for _ in range(60)}.items())
+    captures = [(i, draw.choice([None, *(f"http://{h}/{i % 9}" for h in hosts)]), draw.choice([None, *map(day, range(70))]), "clash") for i in range(500)]
+    want = {}
+    for i, url, at, _ in captures:
+        host = (url or "").removeprefix("http://").split("/")[0]
+        active = set()
+        for domain, category in {(d, c) for (d, c, _), _ in changes}:
+            past = [(t, action) for (d, c, t), action in changes if (d, c) == (domain, category) and at and t <= at]
+            if (host == domain or host.endswith("." + domain)) and past and max(past)[1] == "add":
+                active.add(category)
+        want[i] = sorted(active)
+    pages = spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp, salts string")
+    dated = spark.createDataFrame([(d, c, action, t) for (d, c, t), action in changes], "domain string, category string, action string, changed_at timestamp")
+    assert {r.page_id: r.categories for r in url_lists.filter_urls(pages, dated).collect()} == want
+    assert url_lists.filter_urls(pages.limit(0), dated).isEmpty() and url_lists.filter_urls(pages, dated.limit(0)).where("blocked").isEmpty()

@@ -1,10 +1,11 @@
 """Best-fit packing of tokenised documents into fixed-length training sequences.
 
-A grouping genetic algorithm works on whole sequences (bins).  A crossover
-injects the well-filled bins of one solution into another, drops the bins that
-now hold a document twice, and places their displaced documents where they fit
-best.  The pieces are dealt over islands of bounded size that evolve in
-parallel.  Between two epochs each island passes its best bin patterns (which
+A grouping genetic algorithm works on whole sequences (bins).  Its first
+solutions take the documents in random order.  A crossover injects the
+well-filled bins of one solution into another, drops the bins that now hold a
+document twice, and places their displaced documents, with those of some other
+bins, where they fit best.  The search ends where fewer bins are impossible.  The
+pieces are dealt over islands of bounded size that evolve in parallel.  Between two epochs each island passes its best bin patterns (which
 lengths fill a sequence exactly) to its neighbour.  At the end the emptiest
 bins of neighbouring islands are packed anew together, level by level, so that
 the cut into islands costs next to nothing.
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 import random
 import zlib
+from bisect import bisect_right
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -29,7 +32,15 @@ ISLAND = 20_000
 MERGED = 64
 OPEN_BINS = 4
 PATTERNS = 200
-POPULATION, GENERATIONS = 4, 6
+POPULATION = 4
+#: The search places about so many documents before it gives up, but runs LEAST_GENERATIONS at least.
+EFFORT, LEAST_GENERATIONS = 400_000, 10
+#: The first solutions take the documents in so many random portions.
+PORTIONS = 32
+#: Shares of the emptiest, and of the other bins, that a crossover packs anew.
+RENEWED = (0, 0.02, 0.1, 0.3)
+#: Up to so many displaced documents are first offered to SWAPPED bins in exchange for others.
+FEW, SWAPPED = 200, 100
 END = (0).to_bytes(ID_BYTES, "little")
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, island long, bin long, offset long, is_open boolean"
 
@@ -91,6 +102,29 @@ def _fitness(bins: list[list[int]], lengths: list[int]) -> tuple[int, int]:
     return -len(bins), sum(sum(lengths[i] for i in b) ** 2 for b in bins)
 
 
+def exchange(displaced: list[int], lengths: list[int], bins: list[list[int]], draw: random.Random, sequence: int) -> list[int]:
+    """Fills some bins better by giving them one or two displaced documents for one or two of theirs; returns who is displaced then."""
+    for b in draw.sample(range(len(bins)), min(SWAPPED, len(bins))):
+        room = sequence - sum(lengths[i] for i in bins[b])
+        displaced = sorted(displaced, key=lengths.__getitem__)
+        sizes = [lengths[i] for i in displaced]
+        gain, swap = 0, None
+        for out in [(i,) for i in bins[b]] + list(combinations(bins[b][:12], 2)):
+            given = sum(lengths[i] for i in out)
+            for one in range(bisect_right(sizes, given + room)):
+                other = bisect_right(sizes, given + room - sizes[one], 0, one) - 1  # the longest that fits beside it
+                taken = (one, other) if other >= 0 else (one,)
+                if (more := sum(sizes[k] for k in taken) - given) > gain:
+                    gain, swap = more, (out, taken)
+            if gain == room:
+                break
+        if swap:
+            out, taken = swap
+            bins[b] = [i for i in bins[b] if i not in out] + [displaced[k] for k in taken]
+            displaced = [i for k, i in enumerate(displaced) if k not in taken] + list(out)
+    return displaced
+
+
 def crossover(one: list[list[int]], other: list[list[int]], lengths: list[int], draw: random.Random, sequence: int = SEQUENCE):
     """``one`` with a random half of the nearly full bins of ``other``."""
     injected = [list(b) for b in other if sum(lengths[i] for i in b) >= 0.99 * sequence and draw.random() < 0.5]
@@ -101,18 +135,34 @@ def crossover(one: list[list[int]], other: list[list[int]], lengths: list[int],
             kept.append(list(b))
         else:
             displaced += [i for i in b if i not in inside]
-    worst = sorted(range(len(kept)), key=lambda b: sum(lengths[i] for i in kept[b]))[: max(2, len(kept) // 50)]
-    for b in sorted(worst, reverse=True):  # give the displaced documents partners
-        displaced += kept.pop(b)
+    renewed = int(len(kept) * draw.choice(RENEWED))
+    kept.sort(key=lambda b: -sum(lengths[i] for i in b))
+    emptiest = [kept.pop() for _ in range(min(len(kept), 2 + renewed))]
+    draw.shuffle(kept)
+    others = [kept.pop() for _ in range(min(len(kept), draw.randint(0, 2) + renewed))]
+    displaced += [i for b in emptiest + others for i in b]
+    if len(displaced) <= FEW:
+        displaced = exchange(displaced, lengths, kept, draw, sequence)
     return best_fit(displaced, lengths, injected + kept, sequence)
 
 
-def evolve(lengths: list[int], seed: int, patterns=(), sequence: int = SEQUENCE) -> list[list[int]]:
-    """Bins of item numbers for one island; ``patterns`` are length lists that filled bins elsewhere."""
+def fewest(lengths: list[int], sequence: int = SEQUENCE) -> int:
+    """So many bins are needed at least: for all tokens, and for the documents of which no two share a bin."""
+    return max(-(-sum(lengths) // sequence), sum(2 * n > sequence for n in lengths))
+
+
+def evolve(lengths: list[int], seed: int, patterns=(), sequence: int = SEQUENCE, known: list[list[int]] | None = None) -> list[list[int]]:
+    """Bins of item numbers for one island.
+
+    ``patterns`` are length lists that filled bins elsewhere; ``known`` is an
+    earlier solution, which the search goes on from.
+    """
     draw = random.Random(seed)
-    least = -(-sum(lengths) // sequence)
-    people = [best_fit(range(len(lengths)), lengths, [], sequence)]
-    if patterns and len(people[0]) > least:
+    least = fewest(lengths, sequence)
+    if known and len(known) <= least:
+        return known
+    people = [known] if known else []
+    if patterns:
         stock: dict[int, list[int]] = {}
         for i, length in enumerate(lengths):
             stock.setdefault(length, []).append(i)
@@ -125,14 +175,13 @@ def evolve(lengths: list[int], seed: int, patterns=(), sequence: int = SEQUENCE)
                 for i in taken:
                     stock[lengths[i]].append(i)
         people.append(best_fit([i for left in stock.values() for i in left], lengths, settled, sequence))
-    while len(people) < POPULATION and len(people[0]) > least:
-        half = [b for b in people[0] if draw.random() < 0.5]
-        inside = {i for b in half for i in b}
-        rest = [i for i in range(len(lengths)) if i not in inside]
-        draw.shuffle(rest)
-        cut = best_fit(rest[: len(rest) // 2], lengths, [list(b) for b in half], sequence)
-        people.append(best_fit(rest[len(rest) // 2 :], lengths, cut, sequence))
-    for _ in range(GENERATIONS):
+    while len(people) < POPULATION:
+        order = draw.sample(range(len(lengths)), len(lengths))
+        bins: list[list[int]] = []
+        for portion in range(PORTIONS):
+            best_fit(order[portion::PORTIONS], lengths, bins, sequence)
+        people.append(bins)
+    for _ in range(max(LEAST_GENERATIONS, EFFORT // max(1, len(lengths)))):
         people.sort(key=lambda p: _fitness(p, lengths), reverse=True)
         if len(people[0]) <= least:
             break
@@ -141,11 +190,15 @@ def evolve(lengths: list[int], seed: int, patterns=(), sequence: int = SEQUENCE)
     return max(people, key=lambda p: _fitness(p, lengths))
 
 
-def _settle(rows: pd.DataFrame, patterns, sequence: int) -> pd.DataFrame:
-    """One island's rows with their bin, offset and whether the bin may be packed anew with the neighbours'."""
+def _settle(rows: pd.DataFrame, patterns, sequence: int, again: bool = False) -> pd.DataFrame:
+    """One island's rows with their bin, offset and whether the bin may be packed anew with the neighbours'.
+
+    With ``again``, the search goes on from the bins that the rows have.
+    """
     rows = rows.sort_values(["doc_id", "piece"], kind="stable", ignore_index=True)
     lengths = rows["length"].tolist()
-    bins = evolve(lengths, int(rows["island"].iloc[0]), patterns, sequence)
+    known = [list(b) for b in rows.groupby("bin").indices.values()] if again else None
+    bins = evolve(lengths, int(rows["island"].iloc[0]), patterns, sequence, known)
     emptiest = set(sorted(range(len(bins)), key=lambda b: sum(lengths[i] for i in bins[b]))[:OPEN_BINS])
     number, offset, is_open = (np.zeros(len(rows), kind) for kind in ("int64", "int64", "bool"))
     for b, inside in enumerate(bins):
@@ -170,7 +223,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, sequence: int = SEQUENC
     columns = [c.split()[0] for c in PACKED.split(", ")]
 
     first = scratch.save(
-        pieces.withColumn("island", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(islands)))
+        pieces.withColumn("island", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(islands)))  # repeated rows part, too
         .groupBy("island")
         .applyInPandas(lambda rows: _settle(rows, (), sequence)[columns], PACKED),
         "first",
@@ -187,7 +240,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, sequence: int = SEQUENC
     def migrate(rows, guests):
         if rows.empty:
             return pd.DataFrame({c: rows.get(c, pd.Series(dtype="int64")) for c in columns})
-        return _settle(rows, [list(p) for p in guests["pattern"]], sequence)[columns]
+        return _settle(rows, [list(p) for p in guests["pattern"]], sequence, again=True)[columns]
 
     second = first.groupBy("island").cogroup(elite.groupBy("island")).applyInPandas(migrate, PACKED)
     level, parts, groups = scratch.save(second, "second"), [], islands

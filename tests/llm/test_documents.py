@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from donorlens.llm import contamination, near_duplicates, packing, private_data, token_files, toxicity
@@ -276,6 +277,34 @@ def test_packing_is_complete_tight_and_gapless(spark):
     assert packing.pack_documents(table(spark, []), name).count() == 0
 
 
+def planted_lengths(n: int) -> tuple[list[int], int]:
+    """Lengths that fill ``n`` sequences of 1000 exactly, three in each."""
+    draw, lengths = random.Random(n), []
+    for _ in range(n):
+        one = draw.randint(380, 490)
+        two = draw.randint(251, (1000 - one) // 2)
+        lengths += [one, two, 1000 - one - two]
+    draw.shuffle(lengths)
+    return lengths, len(packing.best_fit(range(3 * n), lengths, [], 1000))
+
+
+@pytest.mark.parametrize(("n", "found"), [(5, 5), (10, 10), (40, 42)])
+def test_evolution_needs_fewer_sequences_than_best_fit(n, found):
+    lengths, plain = planted_lengths(n)
+    bins = packing.evolve(lengths, 2, sequence=1000)
+    assert sorted(i for b in bins for i in b) == list(range(3 * n)) and max(sum(lengths[i] for i in b) for b in bins) <= 1000
+    assert packing.fewest(lengths, 1000) == n <= len(bins) <= found < plain
+    assert packing.evolve(lengths, 3, [sorted(lengths[i] for i in b) for b in bins], 1000, bins) is not None
+
+
+def test_repeated_rows_are_packed_once_each(spark):
+    docs = table(spark, ["some words here"]).crossJoin(spark.range(500).select("id")).withColumn("piece", F.lit("clash"))
+    rows = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), sequence=64, island=50).collect()
+    length = rows[0].length
+    assert len(rows) == 500 and len({(r.sequence_id, r.offset) for r in rows}) == 500
+    assert len({r.sequence_id for r in rows}) <= -(-500 // (64 // length)) + 1
+
+
 def test_addresses_with_very_long_parts_are_judged_by_value():
     zeros, nines = "0" * 5000, "9" * 5000  # made up
     assert private_data.base_spans(f"1.2.3.{zeros}7") == [(0, 1, 5007)]

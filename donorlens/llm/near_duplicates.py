@@ -33,7 +33,7 @@ BANDS, ROWS = 20, 5
 LEADERS = 8
 #: Texts whose signatures are drawn in one step.
 TOGETHER = 100
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 #: The bitmap that chooses texts has 2^26 places, in parts of Spark's bitmap size.
 FILTER_PARTS, PART_BYTES = 2048, 4096
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -164,8 +164,10 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _shingle_sets(batches):
     hashes = WordHashes()
     for batch in batches:
-        sets = [np.unique(shingles(hashes.of(t.as_py())).astype(np.uint32)).view(np.int32) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int32()))], names=["doc_id", "shingles"])
+        for at in range(0, batch.num_rows, TOGETHER):
+            part = batch.slice(at, TOGETHER)
+            sets = [np.unique(shingles(hashes.of(t.as_py())).astype(np.uint32)).view(np.int32) for t in part.column("text")]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int32()))], names=["doc_id", "shingles"])
 
 
 def connected(links: DataFrame, scratch: Scratch) -> DataFrame:

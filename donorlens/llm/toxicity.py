@@ -34,7 +34,7 @@ FUZZY_WEIGHT = 0.7
 CONTEXT = 6
 #: A term's share of clean texts is at most this part of its share of toxic ones.
 RARE = 0.08
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.session import checkpoint_root
@@ -25,6 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
     return checkpoint_root(spark)
 
 
+def sparing(batches: Iterable) -> Iterator:
+    """The batches of a Python task; after each one, Arrow gives back the memory that it would keep for later use."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 class Scratch:
     """Intermediate tables written below the shared checkpoint folder.
 

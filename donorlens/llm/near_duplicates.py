@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import Scratch, fresh
+from donorlens.llm.common import Scratch, fresh, sparing
 
 WORD = re.compile(r"\w+")
 SHINGLE = 5
@@ -117,7 +117,7 @@ def band_keys(texts: list[np.ndarray]) -> np.ndarray:
 def _fingerprints(batches):
     """doc_id, digest of the word sequence (null without words) and band hashes."""
     hashes = WordHashes()
-    for batch in batches:
+    for batch in sparing(batches):
         for at in range(0, batch.num_rows, TOGETHER):
             part = batch.slice(at, TOGETHER)
             words = [hashes.of(text.as_py()) for text in part.column("text")]
@@ -154,7 +154,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     bitmap = id_filter(wanted)
 
     def run(batches):
-        for batch in batches:
+        for batch in sparing(batches):
             place = batch.column("place").to_numpy()
             yield from _shingle_sets([batch.filter(pa.array((bitmap[place >> 3] >> (place & 7) & 1).astype(bool)))])
 
@@ -163,7 +163,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _shingle_sets(batches):
     hashes = WordHashes()
-    for batch in batches:
+    for batch in sparing(batches):
         for at in range(0, batch.num_rows, TOGETHER):
             part = batch.slice(at, TOGETHER)
             sets = [np.unique(shingles(hashes.of(t.as_py())).astype(np.uint32)).view(np.int32) for t in part.column("text")]

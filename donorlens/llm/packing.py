@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import Scratch
+from donorlens.llm.common import Scratch, sparing
 from donorlens.llm.tokens import ID_BYTES, Encoder
 
 SEQUENCE = 2048
@@ -55,7 +55,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE)
     def run(batches):
         encoder = Encoder(tokenizer)
         size = sequence * ID_BYTES
-        for batch in batches:
+        for batch in sparing(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = encoder.encode(text.as_py()) + END

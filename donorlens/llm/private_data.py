@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import Scratch, fresh
+from donorlens.llm.common import Scratch, fresh, sparing
 
 KINDS = ("email", "ip", "card", "phone", "generalise", "remove")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -98,7 +98,7 @@ def mentions(text: str, spans) -> list[dict]:
 
 
 def _mentions(batches):
-    for batch in batches:
+    for batch in sparing(batches):
         texts = (text.as_py() or "" for text in batch.column("text"))
         yield pa.RecordBatch.from_pylist([m for text in texts for m in mentions(text, base_spans(text))], schema=MENTIONS)
 
@@ -108,7 +108,7 @@ def term_counts(documents: DataFrame, terms: frozenset[str]) -> DataFrame:
 
     def run(batches):
         found: Counter = Counter()
-        for batch in batches:
+        for batch in sparing(batches):
             for text in batch.column("text"):
                 found[None] += 1
                 found.update(terms.intersection(WORD.findall((text.as_py() or "").lower())))

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.llm.common import sparing
+
 WORD = re.compile(r"\w+")
 EDGE = ".,;:!?()[]{}<>*#$%&/\\|~^_+=-…¡¿'’‘`\"“”„«»‹›"
 OPENING, CLOSING = tuple("\"“„«‹‘"), tuple("\"”“»›’")
@@ -223,7 +225,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def run(batches):
         matcher = Matcher(lexicon)
-        for batch in batches:
+        for batch in sparing(batches):
             found = scores((t.as_py() for t in batch.column("text")), lexicon, matcher)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.float64())], names=["doc_id", "score"])
 
@@ -241,7 +243,7 @@ def remove_toxic(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         matcher = Matcher(lexicon)
-        for texts in batches:
+        for texts in sparing(batches):
             yield pd.Series(scores(texts, lexicon, matcher), dtype="float64")
 
     return documents.where(score("text") < 0.5)

@@ -1,17 +1,22 @@
 """Tables kept up to date as new files of a log arrive.
 
-Each maintained table is a Structured Streaming aggregation in update mode:
-the state store keeps the running value per key, and every micro-batch
-emits the keys it changed.  The sink is an upsert log: the changed rows of
+The sink of each maintained table is an upsert log: the changed rows of
 micro-batch B are written to ``<table>/log/batch_id=B/`` (a replay rewrites
-the same folder), and the current table is the row of each key from its
-latest batch.  Writes cost only what changed.  Every ``snapshot_every``
+the same folder).  Writes cost only what changed.  Every ``snapshot_every``
 batches the current table is written whole to ``<table>/snapshot/upto=B/``;
 a reader takes the latest snapshot plus the log batches after it (both
-pruned by partition) and keeps each key's latest row with one grouped
-``max_by``, so reads do not grow with the age of the stream.  Late rows
-count fully: there is no watermark, because a visit months late still
-changes its day's or donor's totals.
+pruned by partition) and merges the rows of each key, so reads do not grow
+with the age of the stream.  Late rows count fully: there is no watermark,
+because a visit months late still changes its day's or donor's totals.
+
+There are two kinds of log:
+
+* Tables with a key per day are Structured Streaming aggregations in update
+  mode.  The state store keeps the running value per key, and a key's latest
+  row is its current one.
+* Tables with a key per donor and year would need a state as large as the
+  donor base, held in executor memory.  Their micro-batches write what they
+  add to each key instead, and a key's value is the sum of its rows.
 """
 
 from __future__ import annotations
@@ -37,16 +42,19 @@ def upsert_batch(
     keys: Sequence[str],
     values: Sequence[str],
     snapshot_every: int = SNAPSHOT_EVERY,
+    additive: bool = False,
 ) -> None:
     """Write one micro-batch's changed rows, and a snapshot every ``snapshot_every`` batches.
 
-    A replay of the batch rewrites the same folders with the same rows.
+    With ``additive``, the rows hold what the batch adds to each key, not the
+    key's new value.  A replay of the batch rewrites the same folders with the
+    same rows.
     """
     root = table.rstrip("/")
     changed.select(*keys, *values).write.mode("overwrite").parquet(f"{root}/log/batch_id={int(batch_id)}")
     if (int(batch_id) + 1) % snapshot_every == 0:
         spark = changed.sparkSession
-        current_rows(spark, root, keys, values, upto=int(batch_id)).write.mode("overwrite").parquet(
+        current_rows(spark, root, keys, values, int(batch_id), additive).write.mode("overwrite").parquet(
             f"{root}/snapshot/upto={int(batch_id)}"
         )
 
@@ -64,13 +72,10 @@ def _latest_snapshot(spark: SparkSession, root: str, upto: int | None) -> tuple[
     return snapshots.where(F.col("upto") == newest).drop("upto"), int(newest)
 
 
-def current_rows(
-    spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str], upto: int | None = None
+def _unmerged_rows(
+    spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str], upto: int | None
 ) -> DataFrame:
-    """The current value of every key: its row from the latest snapshot or later micro-batch.
-
-    With ``upto``, the table as it stood after micro-batch ``upto``.
-    """
+    """The latest snapshot and the later log rows, with their ``batch_id``: one or more rows for each key."""
     root = table.rstrip("/")
     snapshot, since = _latest_snapshot(spark, root, upto)
     log = spark.read.parquet(f"{root}/log").where(F.col("batch_id") > since)
@@ -79,7 +84,23 @@ def current_rows(
     log = log.select(*keys, *values, F.col("batch_id").cast("bigint").alias("batch_id"))
     if snapshot is not None:
         log = log.unionByName(snapshot.select(*keys, *values, F.lit(since).cast("bigint").alias("batch_id")))
-    return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values]).select(*keys, *values)
+    return log
+
+
+def current_rows(
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    upto: int | None = None,
+    additive: bool = False,
+) -> DataFrame:
+    """The current value of every key: its latest row, or the sum of its rows in an ``additive`` table.
+
+    With ``upto``, the table as it stood after micro-batch ``upto``.
+    """
+    merged = [(F.sum(c) if additive else F.max_by(c, "batch_id")).alias(c) for c in values]
+    return _unmerged_rows(spark, table, keys, values, upto).groupBy(*keys).agg(*merged).select(*keys, *values)
 
 
 def _run(
@@ -121,6 +142,21 @@ def visits_per_day_stream(
     return current_rows(spark, table, keys, values)
 
 
+DONOR_YEAR_KEYS, DONOR_YEAR_VALUES = ["donor_id", "year"], ["donation_count"]
+
+
+def _donor_years(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    """Donor and year of each arriving visit row; rows without a donor id are left out."""
+    visits = _file_stream(spark, source, VISITS, files_per_batch).where(F.col("donor_id").isNotNull())
+    return visits.select("donor_id", F.year("visit_date").alias("year"))
+
+
+def _add_donor_years(batch: DataFrame, table: str, batch_id: int, snapshot_every: int) -> None:
+    """Add one micro-batch's visit rows to the maintained donor-year counts."""
+    counts = batch.groupBy(*DONOR_YEAR_KEYS).agg(F.count(F.lit(1)).alias("donation_count"))
+    upsert_batch(counts, table, batch_id, DONOR_YEAR_KEYS, DONOR_YEAR_VALUES, snapshot_every, additive=True)
+
+
 def donor_year_counts_stream(
     spark: SparkSession,
     source: str,
@@ -130,15 +166,12 @@ def donor_year_counts_stream(
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep visit rows per (donor, year) as visit files arrive; rows without a donor id are left out."""
-    counts = (
-        _file_stream(spark, source, VISITS, files_per_batch)
-        .where(F.col("donor_id").isNotNull())
-        .groupBy("donor_id", F.year("visit_date").alias("year"))
-        .agg(F.count(F.lit(1)).alias("donation_count"))
+    _run(
+        _donor_years(spark, source, files_per_batch),
+        lambda batch, batch_id: _add_donor_years(batch, table, batch_id, snapshot_every),
+        checkpoint,
     )
-    keys, values = ["donor_id", "year"], ["donation_count"]
-    _run(counts, lambda batch, batch_id: upsert_batch(batch, table, batch_id, keys, values, snapshot_every), checkpoint)
-    return current_rows(spark, table, keys, values)
+    return current_rows(spark, table, DONOR_YEAR_KEYS, DONOR_YEAR_VALUES, additive=True)
 
 
 def new_vs_returning_stream(
@@ -158,23 +191,17 @@ def new_vs_returning_stream(
     """
     donor_years_table = f"{table.rstrip('/')}/donor_years"
     yearly_table = f"{table.rstrip('/')}/yearly"
-    counts = (
-        _file_stream(spark, source, VISITS, files_per_batch)
-        .where(F.col("donor_id").isNotNull())
-        .groupBy("donor_id", F.year("visit_date").alias("year"))
-        .agg(F.count(F.lit(1)).alias("donation_count"))
-    )
-
-    keys, values = ["donor_id", "year"], ["donation_count"]
     yearly_values = ["new_donors", "returning_donors"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, donor_years_table, batch_id, keys, values, snapshot_every)
-        donor_years = current_rows(spark, donor_years_table, keys, values, upto=batch_id)
+        _add_donor_years(batch, donor_years_table, batch_id, snapshot_every)
+        donor_years = current_rows(
+            spark, donor_years_table, DONOR_YEAR_KEYS, DONOR_YEAR_VALUES, batch_id, additive=True
+        )
         yearly = new_vs_returning_from_donor_years(donor_years)
         upsert_batch(yearly, yearly_table, batch_id, ["year"], yearly_values, snapshot_every)
 
-    _run(counts, on_batch, checkpoint)
+    _run(_donor_years(spark, source, files_per_batch), on_batch, checkpoint)
     return current_rows(spark, yearly_table, ["year"], yearly_values).where(
         F.col("new_donors") + F.col("returning_donors") > 0
     )

@@ -192,6 +192,21 @@ def new_vs_returning_from_donor_years(donor_years: DataFrame) -> DataFrame:
     return _count_new_and_returning(with_first_year(donor_years.select("donor_id", "year")))
 
 
+def new_vs_returning_from_repeats(donor_years: DataFrame) -> DataFrame:
+    """Distinct new and returning donors per year from a table whose (donor_id, year) pairs may repeat.
+
+    The table is shuffled once, by donor.  Both the distinct pairs and the
+    first years are hash aggregates of that shuffle, so nothing is sorted;
+    a year's returning donors are its donors less its new ones.
+    """
+    pairs = donor_years.where(F.col("year").isNotNull()).select("donor_id", "year").repartition("donor_id")
+    new = pairs.groupBy("donor_id").agg(F.min("year").alias("year")).select("year", F.lit(1).alias("new"))
+    seen = pairs.distinct().select("year", F.lit(0).alias("new"))
+    return seen.unionAll(new).groupBy("year").agg(
+        F.sum("new").alias("new_donors"), (F.count_if(F.col("new") == 0) - F.sum("new")).alias("returning_donors")
+    )
+
+
 def new_vs_returning(visits: DataFrame) -> DataFrame:
     """Distinct new and returning donors per year, both always present and zero-filled.
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from donorlens.operators.lifecycle import new_vs_returning_from_donor_years
+from donorlens.operators.lifecycle import new_vs_returning_from_repeats
 from donorlens.sources.schemas import DONATIONS_STATE, VISITS
 
 
@@ -195,10 +195,8 @@ def new_vs_returning_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _add_donor_years(batch, donor_years_table, batch_id, snapshot_every)
-        donor_years = current_rows(
-            spark, donor_years_table, DONOR_YEAR_KEYS, DONOR_YEAR_VALUES, batch_id, additive=True
-        )
-        yearly = new_vs_returning_from_donor_years(donor_years)
+        donor_years = _unmerged_rows(spark, donor_years_table, DONOR_YEAR_KEYS, DONOR_YEAR_VALUES, upto=batch_id)
+        yearly = new_vs_returning_from_repeats(donor_years)
         upsert_batch(yearly, yearly_table, batch_id, ["year"], yearly_values, snapshot_every)
 
     _run(_donor_years(spark, source, files_per_batch), on_batch, checkpoint)

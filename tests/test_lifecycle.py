@@ -8,6 +8,7 @@ import pytest
 
 from donorlens.operators import lapsed, lifecycle
 from tests.fixtures import D, edge_visits
+from tests.plans import explain_text
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +132,12 @@ def test_expand_runs_splits_long_runs(spark):
 def test_donor_reactivation(visits):
     got = {r.year: (r.reactivated, r.donors) for r in lifecycle.donor_reactivation(visits).collect()}
     assert got == {2019: (0, 8), 2020: (0, 5), 2021: (0, 2), 2022: (5, 5)}
+
+
+def test_new_vs_returning_of_repeated_pairs_shuffles_donors_once(spark):
+    rows = [("A", 2019), ("A", 2019), ("A", 2021), ("B", 2021), ("B", 2020), ("B", 2021), ("C", None)]
+    got = lifecycle.new_vs_returning_from_repeats(spark.createDataFrame(rows, "donor_id string, year int"))
+    assert {r.year: (r.new_donors, r.returning_donors) for r in got.collect()} == {2019: (1, 0), 2020: (1, 0), 2021: (0, 2)}
+    final_plan = explain_text(got, "simple").split("== Initial Plan ==")[0]
+    assert final_plan.count("+- Exchange hashpartitioning(donor_id") == 1 and "ReusedExchange" in final_plan
+    assert "Sort" not in final_plan and "Window" not in final_plan

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.llm.common import Scratch, sparing
-from donorlens.llm.tokens import ID_BYTES, Encoder
+from donorlens.llm.tokens import ID_BYTES, shared_encoder
 
 SEQUENCE = 2048
 ISLAND = 20_000
@@ -53,7 +53,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE)
     """
 
     def run(batches):
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         size = sequence * ID_BYTES
         for batch in sparing(batches):
             rows = []

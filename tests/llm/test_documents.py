@@ -232,6 +232,16 @@ def test_encoder_equals_the_library(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_skip_the_slow_steps_of_the_library(name):
+    encoder, whole, sent = Encoder(tokenizer(name)), Tokenizer.from_file(tokenizer(name)), []
+    slow = encoder._ids
+    encoder._ids = lambda text: sent.append(text) or slow(text)
+    text = "Kelu " + " ".join(f"{word}, {word.title()}.\nÉ{word}" for word in prose(random.Random(5), 300).split())
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert set(sent) <= {"Kelu", "kelu", ",", ".\n"}
+
+
 def test_token_file_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 64)
     draw = random.Random(2)

@@ -3,8 +3,10 @@
 Three predictions are mixed for every id: what followed the last two ids
 before (order 2), what followed the last one (order 1), and how frequent each
 id has been (order 0).  An order weighs as much as it has been right so far in
-its block.  The mixture drives a range coder.  Blocks start from nothing, so
-each can be read alone, and many are coded side by side as NumPy lanes.
+its block, given how often in a row the guesses were right where they come
+from.  The mixture drives a range coder.  Blocks start from nothing, so each
+can be read alone.  A block is cut into many lanes that NumPy codes side by
+side; they share one model, so its tables stay small and learn from all lanes.
 
 A file is a Parquet table with a row for each block: its payload, checksum and
 the documents (in ascending doc_id order) whose ids it holds.
@@ -21,13 +23,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from donorlens.llm.tokens import ID_BYTES, Encoder
+from donorlens.llm.tokens import ID_BYTES, shared_encoder
 
-BLOCK, LANES = 8192, 512
-CONTEXTS = 1 << 13
+#: Ids of a block, its most lanes and the fewest ids of one of several lanes.
+BLOCK, LANES, LANE = 1 << 21, 2048, 1024
+CONTEXTS = 1 << 17
 GAIN = 32
-TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
-WORD = np.uint64(16)
+#: The shares of all ids in order 0, and the weights of a whole mixture.
+SHARES, TOTAL = 1 << 20, 1 << 28
+#: A range is a whole number from LEAST up to FULL; payloads are made of 16-bit words.
+LEAST, FULL, WORD = 2.0**32, 2.0**48, 2.0**16
 BLOCKS = (
     "part int, block int, n_ids int, crc32 long, payload binary,"
     " documents array<struct<doc_id:long,row:long,piece:int,n_ids:int>>"
@@ -35,166 +40,167 @@ BLOCKS = (
 
 
 class Model:
-    """The adaptive predictions of some lanes; encoder and decoder keep the same."""
+    """The adaptive predictions for the lanes of a block; encoder and decoder keep the same.
+
+    All lanes take and give experience at once.  The summed weights of a mixture are ``TOTAL``.
+    """
 
     def __init__(self, lanes: int, ids: int):
-        self.lane = np.arange(lanes)
-        self.cumulated = np.tile(np.arange(ids + 1, dtype=np.int64), (lanes, 1)).astype(np.int32)
-        self.guess = np.zeros((2, lanes, CONTEXTS), np.int32)  # the id after a context, plus 1; 0: none yet
-        self.right, self.wrong = np.zeros((2, lanes), np.int64), np.zeros((2, lanes), np.int64)
-        self.last = np.zeros((2, lanes), np.int64)
-        self.recent: list[np.ndarray] = []
-        self.refresh = 128
-
-    def mix(self, n: int) -> None:
-        """Predictions for the next id of the first ``n`` lanes: guesses ``low`` <= ``high`` and their weights beside order 0."""
-        one, two = self.last[0, :n], self.last[1, :n]
-        self.at = one % CONTEXTS, (one * 40_503 + two * 30_011) % CONTEXTS
-        self.total = self.cumulated[:n, -1].astype(np.int64)
-        self.guessed = [self.guess[k, self.lane[:n], self.at[k]].astype(np.int64) - 1 for k in (0, 1)]
-        weights = []
-        for k in (0, 1):
-            odds = self.total * (2 * self.right[k, :n] + 1) // (2 * self.wrong[k, :n] + 1)
-            weights.append(np.where(self.guessed[k] >= 0, np.minimum(odds, 32 * self.total), 0))
-        swap = self.guessed[0] > self.guessed[1]
-        self.low, self.high = np.minimum(*self.guessed), np.maximum(*self.guessed)
-        self.low_weight, self.high_weight = np.where(swap, weights[1], weights[0]), np.where(swap, weights[0], weights[1])
-        self.total += weights[0] + weights[1]
+        self.counts = np.ones(ids, np.int64)
+        self.guess = np.zeros(ids, np.int64), np.zeros(CONTEXTS, np.int64)  # 4 times the id after a context, plus its hits in a row
+        self.last, self.older = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self.outcomes = np.ones((4, 32), np.int64)  # neither guess right, the first, the second, both; in each situation
+        self.recent: list[tuple[np.ndarray, np.ndarray]] = []
+        self.steps, self.refresh = 0, 1
+        self._weigh()
+
+    def _weigh(self) -> None:
+        """Shares of order 0 and weights of the orders, from what was counted so far."""
+        widths = 1 + self.counts * (SHARES - len(self.counts)) // self.counts.sum()
+        widths[0] += SHARES - widths.sum()
+        self.widths, self.starts = widths.astype(np.int32), (np.cumsum(widths) - widths).astype(np.int32)
+        self.owner = None
+        neither, first, second, both = self.outcomes
+        rest = 1 + (TOTAL // SHARES - 2) * neither // self.outcomes.sum(axis=0)
+        guesses = TOTAL - rest * SHARES
+        one = guesses * (2 * first + both) // (2 * (first + second + both))
+        self.weights = rest.astype(np.int32), one.astype(np.int32), (guesses - one).astype(np.int32)
+
+    def mix(self) -> None:
+        """The guesses for the next id of every lane and the weights of all orders."""
+        self.at = self.last, (self.older * 40_503 + self.last) & (CONTEXTS - 1)
+        first, second = self.found = self.guess[0].take(self.at[0], mode="clip"), self.guess[1].take(self.at[1], mode="clip")
+        self.one, self.two = first >> 2, second >> 2
+        self.case = ((first & 3) << 2) + (second & 3) + ((self.one == self.two) << 4)
+        self.rest, self.first, self.second = (w.take(self.case, mode="clip") for w in self.weights)
 
     def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the mixture puts each lane's id: start and width."""
-        lane = self.lane[: len(ids)]
-        start = self.cumulated[lane, ids].astype(np.int64)
-        width = self.cumulated[lane, ids + 1] - start
-        start += (ids > self.low) * self.low_weight + (ids > self.high) * self.high_weight
-        return start, width + (ids == self.low) * self.low_weight + (ids == self.high) * self.high_weight
+        self.hits = self.one == ids, self.two == ids
+        start = self.starts.take(ids, mode="clip") * self.rest + (self.one < ids) * self.first + (self.two < ids) * self.second
+        return start, self.widths.take(ids, mode="clip") * self.rest + self.hits[0] * self.first + self.hits[1] * self.second
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The id whose span holds each lane's value."""
-        n, ids = len(value), self.cumulated.shape[1] - 1
-        lane, found, before = self.lane[:n], np.full(n, -1), np.zeros(n, np.int64)
-        for guess, weight in ((self.low, self.low_weight), (self.high, self.high_weight)):
-            start, width = self.span(np.maximum(guess, 0))
-            found = np.where((guess >= 0) & (value >= start) & (value < start + width), guess, found)
-            before += (value >= start + width) * weight
-        if (found >= 0).all():
-            return found
-        value = value - before
-        left, right = np.zeros(n, np.int64), np.full(n, ids)
-        for _ in range(int(ids).bit_length()):
-            middle = (left + right) >> 1
-            above = self.cumulated[lane, middle] <= value
-            left, right = np.where(above, middle, left), np.where(above, right, middle)
-        return np.where(found < 0, left, found)
+        if self.owner is None:
+            self.owner = np.repeat(np.arange(len(self.widths), dtype=np.int32), self.widths)
+        swap = self.one > self.two
+        low, high = np.minimum(self.one, self.two), np.maximum(self.one, self.two)
+        weight = np.where(swap, self.second, self.first)
+        for guess, w in ((low, weight), (high, self.first + self.second - weight)):  # takes the guesses' weights out of the value
+            value = value - np.minimum(np.maximum(value - self.starts.take(guess, mode="clip") * self.rest, 0), w)
+        return self.owner.take((value / self.rest).astype(np.int64), mode="clip").astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
-        n = len(ids)
-        for k in (0, 1):
-            hit = self.guessed[k] == ids
-            self.right[k, :n] += hit
-            self.wrong[k, :n] += ~hit & (self.guessed[k] >= 0)
-            self.guess[k, self.lane[:n], self.at[k]] = ids + 1
-        self.last[1, :n], self.last[0, :n] = self.last[0, :n], ids
-        self.recent.append(ids)
-        if len(self.recent) >= self.refresh:  # order 0 is brought up to date now and then
-            counts = np.diff(self.cumulated, axis=1)
-            for past in self.recent:
-                counts[self.lane[: len(past)], past] += GAIN
-            np.cumsum(counts, axis=1, out=self.cumulated[:, 1:])
-            self.recent, self.refresh = [], min(4096, self.refresh * 2)
-
-
-def _shifts(low: np.ndarray, width: np.ndarray):
-    """Lanes whose leading 16 bits are settled, until none is; cuts the range where a carry threatens."""
-    lanes = np.flatnonzero(((low ^ (low + width)) < TOP) | (width < BOTTOM))
-    while len(lanes):
-        a, w = low[lanes], width[lanes]
-        w = np.where((a ^ (a + w)) < TOP, w, (~a + np.uint64(1)) & (BOTTOM - np.uint64(1)))
-        yield lanes
-        low[lanes], width[lanes] = a, w = a << WORD, w << WORD
-        lanes = lanes[((a ^ (a + w)) < TOP) | (w < BOTTOM)]
+        for guess, at, found, hit in zip(self.guess, self.at, self.found, self.hits):
+            guess[at] = (ids << 2) + hit * np.minimum((found & 3) + 1, 3)
+        self.recent.append((ids, self.case + (self.hits[0] << 5) + (self.hits[1] << 6)))
+        self.older, self.last = self.last, ids
+        self.steps += 1
+        if self.steps == self.refresh:
+            past, cases = (np.concatenate(x) for x in zip(*self.recent))
+            self.counts += GAIN * np.bincount(past, minlength=len(self.counts))
+            self.outcomes += np.bincount(cases, minlength=128).reshape(4, 32)
+            self._weigh()
+            self.recent, self.refresh = [], 2 * self.refresh
+
+
+def _lanes(n: int) -> int:
+    """How many lanes share a block of ``n`` ids."""
+    return min(LANES, max(1, n // LANE))
+
+
+def _compress(block: np.ndarray, ids: int) -> bytes:
+    lanes = _lanes(len(block))
+    steps = -(-len(block) // lanes)
+    table = np.zeros(lanes * steps, np.int64)
+    table[: len(block)] = block
+    table = np.ascontiguousarray(table.reshape(lanes, steps).T)
+    model = Model(lanes, ids)
+    low, width = np.zeros(lanes), np.full(lanes, FULL)
+    words, end = [], []
+    for now in table:
+        model.mix()
+        start, share = model.span(now)
+        unit = np.floor(width / TOTAL)
+        low += unit * start
+        width = unit * share
+        short = np.flatnonzero(width < LEAST)
+        while len(short):
+            a = low[short]
+            word = np.floor(a / LEAST)
+            words.append(word)
+            end.append(short)
+            low[short] = (a - word * LEAST) * WORD
+            width[short] = w = width[short] * WORD
+            short = short[w < LEAST]
+        model.learn(now)
+    for _ in range(3):
+        word = np.floor(low / LEAST)
+        words.append(word)
+        end.append(np.arange(lanes))
+        low = (low - word * LEAST) * WORD
+    lane, word = np.concatenate(end), np.concatenate(words).astype(np.int64)
+    order = np.argsort(lane.astype(np.uint16), kind="stable")  # the words of each lane, in turn
+    word = word[order]
+    while (carry := word >> 16).any():
+        word &= 0xFFFF
+        word[:-1] += carry[1:]
+    # A reader is three words ahead: it starts with three of each lane, and takes the next where one was written.
+    first = np.searchsorted(lane[order], np.arange(lanes))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return np.concatenate([word[first + k] for k in range(3)] + [word[place[: len(place) - 3 * lanes] + 3]]).astype("<u2").tobytes()
+
+
+def _expand(payload: bytes, n: int, ids: int) -> np.ndarray:
+    lanes = _lanes(n)
+    words, at = np.frombuffer(payload, "<u2").astype(float), 3 * lanes
+    if len(words) < at:
+        raise ValueError("a payload ends too early")
+    model = Model(lanes, ids)
+    value, width = (words[:lanes] * WORD + words[lanes : 2 * lanes]) * WORD + words[2 * lanes : at], np.full(lanes, FULL)
+    found = np.empty((-(-n // lanes), lanes), np.int64)
+    for t in range(len(found)):
+        model.mix()
+        unit = np.floor(width / TOTAL)
+        found[t] = now = model.find((value / unit).astype(np.int32))
+        start, share = model.span(now)
+        value -= unit * start
+        width = unit * share
+        short = np.flatnonzero(width < LEAST)
+        while len(short):
+            at += len(short)
+            if len(words) < at:
+                raise ValueError("a payload ends too early")
+            value[short] = value[short] * WORD + words[at - len(short) : at]
+            width[short] = w = width[short] * WORD
+            short = short[w < LEAST]
+        model.learn(now)
+    return found.T.reshape(-1)[:n]
 
 
 def compress(blocks: list[np.ndarray], ids: int) -> list[bytes]:
     """The payload of each block of ids below ``ids``."""
-    order = sorted(range(len(blocks)), key=lambda b: -len(blocks[b]))
-    sizes = np.array([len(blocks[b]) for b in order])
-    table = np.zeros((len(order), max(sizes, default=0)), np.int64)
-    for row, b in enumerate(order):
-        table[row, : sizes[row]] = blocks[b]
-    model = Model(len(order), ids)
-    low, width = np.zeros(len(order), np.uint64), np.full(len(order), 2**64 - 1, np.uint64)
-    out, end = np.zeros((len(order), 3 * table.shape[1] + 8), "<u2"), np.zeros(len(order), np.int64)
-    for t in range(table.shape[1]):
-        n = int(np.searchsorted(-sizes, -t, "left"))
-        now = table[:n, t]
-        model.mix(n)
-        start, share = model.span(now)
-        unit = width[:n] // model.total.astype(np.uint64)
-        low[:n] += unit * start.astype(np.uint64)
-        width[:n] = unit * share.astype(np.uint64)
-        for lanes in _shifts(low[:n], width[:n]):
-            out[lanes, end[lanes]] = low[lanes] >> np.uint64(48)
-            end[lanes] += 1
-        model.learn(now)
-    payloads: list = [b""] * len(order)
-    for row, b in enumerate(order):
-        tail = [(int(low[row]) >> shift) & 0xFFFF for shift in (48, 32, 16, 0)]
-        payloads[b] = out[row, : end[row]].tobytes() + np.array(tail, "<u2").tobytes()
-    return payloads
+    return [_compress(block, ids) for block in blocks]
 
 
 def expand(payloads: list[bytes], sizes: list[int], ids: int) -> list[np.ndarray]:
     """The ids of each block, from its payload and their number."""
-    order = sorted(range(len(payloads)), key=lambda b: -sizes[b])
-    length = np.array([sizes[b] for b in order])
-    words = [np.frombuffer(payloads[b], "<u2") for b in order]
-    table = np.zeros((len(order), max(map(len, words), default=0) + 4), np.uint64)
-    for row, w in enumerate(words):
-        table[row, : len(w)] = w
-    model = Model(len(order), ids)
-    low, width = np.zeros(len(order), np.uint64), np.full(len(order), 2**64 - 1, np.uint64)
-    code, end = np.zeros(len(order), np.uint64), np.full(len(order), 4)
-    for k in range(4):
-        code = (code << WORD) | table[:, k]
-    found = np.zeros((len(order), max(sizes, default=0)), np.int64)
-    for t in range(found.shape[1]):
-        n = int(np.searchsorted(-length, -t, "left"))
-        model.mix(n)
-        unit = width[:n] // model.total.astype(np.uint64)
-        value = np.minimum(((code[:n] - low[:n]) // unit).astype(np.int64), model.total - 1)
-        found[:n, t] = now = model.find(value)
-        start, share = model.span(now)
-        low[:n] += unit * start.astype(np.uint64)
-        width[:n] = unit * share.astype(np.uint64)
-        for lanes in _shifts(low[:n], width[:n]):
-            code[lanes] = (code[lanes] << WORD) | table[lanes, np.minimum(end[lanes], table.shape[1] - 1)]
-            end[lanes] += 1
-        model.learn(now)
-    result: list = [None] * len(order)
-    for row, b in enumerate(order):
-        result[b] = found[row, : sizes[b]]
-    return result
-
-
-def _block_rows(part: int, first: int, stream: np.ndarray, documents: list, ids: int) -> pa.RecordBatch:
-    """Block rows for a stretch of ids; ``documents`` holds (doc_id, row, piece, ids in this stretch)."""
-    blocks = [stream[at : at + BLOCK] for at in range(0, len(stream), BLOCK)]
-    inside: list[list] = [[] for _ in blocks]
-    at = 0
-    for doc_id, row, piece, left in documents:
-        while left:
-            taken = min(left, BLOCK - at % BLOCK)
-            inside[at // BLOCK].append({"doc_id": doc_id, "row": row, "piece": piece, "n_ids": taken})
-            at, left, piece = at + taken, left - taken, piece + 1
+    return [_expand(payload, n, ids) for payload, n in zip(payloads, sizes)]
+
+
+def _block_row(part: int, block: int, stream: np.ndarray, documents: list, ids: int) -> pa.RecordBatch:
+    """The row of a block of ids; ``documents`` holds (doc_id, row, piece, ids in this block)."""
+    names = ("doc_id", "row", "piece", "n_ids")
     kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("row", pa.int64()), ("piece", pa.int32()), ("n_ids", pa.int32())]))
     columns = [
-        pa.array([part] * len(blocks), pa.int32()),
-        pa.array(range(first, first + len(blocks)), pa.int32()),
-        pa.array(map(len, blocks), pa.int32()),
-        pa.array([zlib.crc32(b.astype("<u4").tobytes()) for b in blocks], pa.int64()),
-        pa.array(compress(blocks, ids), pa.binary()),
-        pa.array(inside, kind),
+        pa.array([part], pa.int32()),
+        pa.array([block], pa.int32()),
+        pa.array([len(stream)], pa.int32()),
+        pa.array([zlib.crc32(stream.astype("<u4").tobytes())], pa.int64()),
+        pa.array(compress([stream], ids), pa.binary()),
+        pa.array([[dict(zip(names, d)) for d in documents]], kind),
     ]
     return pa.RecordBatch.from_arrays(columns, names=["part", "block", "n_ids", "crc32", "payload", "documents"])
 
@@ -207,24 +213,24 @@ def write_token_file(documents: DataFrame, tokenizer: str, path: str, ids: int =
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches):
-        encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(tokenizer), TaskContext.get().partitionId()
         parts, waiting, size, row, block = [], [], 0, 0, 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 left = np.frombuffer(encoder.encode(text.as_py()) + bytes(ID_BYTES), "<u4")
                 piece = 0
-                while len(left):  # a stretch is a whole number of blocks, so long documents go on in the next one
-                    taken, left = left[: LANES * BLOCK - size], left[LANES * BLOCK - size :]
+                while len(left):  # a document that doesn't fit goes on in the next block
+                    taken, left = left[: BLOCK - size], left[BLOCK - size :]
                     parts.append(taken)
                     waiting.append((doc_id, row, piece, len(taken)))
                     size += len(taken)
-                    piece += len(taken) // BLOCK + 2
-                    if size == LANES * BLOCK:
-                        yield _block_rows(part, block, np.concatenate(parts), waiting, ids)
-                        parts, waiting, size, block = [], [], 0, block + LANES
+                    piece += 1
+                    if size == BLOCK:
+                        yield _block_row(part, block, np.concatenate(parts), waiting, ids)
+                        parts, waiting, size, block = [], [], 0, block + 1
                 row += 1
         if parts:
-            yield _block_rows(part, block, np.concatenate(parts), waiting, ids)
+            yield _block_row(part, block, np.concatenate(parts), waiting, ids)
 
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = docs.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
@@ -239,18 +245,16 @@ def read_token_pieces(blocks: DataFrame, ids: int = 1 << 16) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, LANES):
-                rows = batch.slice(at, LANES).to_pylist()
-                found = expand([r["payload"] for r in rows], [r["n_ids"] for r in rows], ids)
-                pieces = []
-                for r, block in zip(rows, found):
-                    data, start = block.astype("<u4").tobytes(), 0
-                    if zlib.crc32(data) != r["crc32"]:
-                        raise ValueError(f"block {r['block']} of part {r['part']} is damaged")
-                    for d in r["documents"]:
-                        end = start + d["n_ids"] * ID_BYTES
-                        pieces.append((r["part"], d["doc_id"], d["row"], d["piece"], data[start:end]))
-                        start = end
+            for at in range(batch.num_rows):
+                (r,) = batch.slice(at, 1).to_pylist()
+                (block,) = expand([r["payload"]], [r["n_ids"]], ids)
+                data, start, pieces = block.astype("<u4").tobytes(), 0, []
+                if zlib.crc32(data) != r["crc32"]:
+                    raise ValueError(f"block {r['block']} of part {r['part']} is damaged")
+                for d in r["documents"]:
+                    end = start + d["n_ids"] * ID_BYTES
+                    pieces.append((r["part"], d["doc_id"], d["row"], d["piece"], data[start:end]))
+                    start = end
                 kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
                 columns = [pa.array(c, k) for c, k in zip(zip(*pieces), kinds)]
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "doc_id", "row", "piece", "ids"])

@@ -91,8 +91,10 @@ class Encoder(dict):
         if self.ignores_case and text.isascii():
             text = text.lower()
         first, *rest = text.split(" ")
-        found = list(map(self.__getitem__, rest))
-        return self._ids(text) if None in found else self._ids(first) + b"".join(found)
+        try:
+            return self._ids(first) + b"".join(map(self.__getitem__, rest))
+        except TypeError:  # a chunk without ids of its own
+            return self._ids(text)
 
 
 @cache

@@ -265,6 +265,16 @@ def test_coder_restores_any_ids_and_learns():
     assert len(payloads[-1]) < 100 and len(payloads[0]) < 500
 
 
+def test_lanes_of_a_block_are_coded_side_by_side(monkeypatch):
+    steps, mix = [], token_files.Model.mix
+    monkeypatch.setattr(token_files.Model, "mix", lambda *args: steps.append(1) or mix(*args))
+    block = np.tile(np.random.default_rng(3).integers(0, 65536, 1000), 40)
+    (payload,) = token_files.compress([block], 1 << 16)
+    (found,) = token_files.expand([payload], [len(block)], 1 << 16)
+    assert np.array_equal(found, block)
+    assert len(steps) < 2 * len(block) / 30
+
+
 def test_packing_is_complete_tight_and_gapless(spark):
     draw = random.Random(7)
     texts = [prose(draw, draw.randint(0, 150)) for _ in range(300)] + ODD

@@ -26,14 +26,24 @@ LETTERS = "".join(chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and chr
 WORD = re.compile(rf"[{LETTERS}]++(?=[^'\x80-\U0010FFFF]|\Z)")
 
 
+@cache
+def vocabulary(path: str) -> Tokenizer:
+    """A vocabulary file, read once by each process."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    return tokenizer
+
+
 class Encoder(dict):
-    """Maps a chunk that follows a space to its ids, as little-endian unsigned 32-bit integers."""
+    """Maps a chunk that follows a space to its ids, as little-endian unsigned 32-bit integers.
+
+    Make one for each task: an idle process then keeps the vocabulary, but no chunks.
+    """
 
     def __init__(self, path: str):
         super().__init__()
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer = vocabulary(path)
         self.model = self.tokenizer.model
         self.ignores_case = self._ids(" Word") == self._ids(" word")
         self.space = self._spelling(" a")[:-1]
@@ -95,9 +105,3 @@ class Encoder(dict):
             return self._ids(first) + b"".join(map(self.__getitem__, rest))
         except TypeError:  # a chunk without ids of its own
             return self._ids(text)
-
-
-@cache
-def shared_encoder(path: str) -> Encoder:
-    """This process's encoder, so that its next task needn't read the vocabulary again."""
-    return Encoder(path)

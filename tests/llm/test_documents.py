@@ -242,6 +242,13 @@ def test_new_words_skip_the_slow_steps_of_the_library(name):
     assert set(sent) <= {"Kelu", "kelu", ",", ".\n"}
 
 
+def test_encoders_share_the_vocabulary_but_no_chunks():
+    one, other = Encoder(tokenizer("word_bpe_49k.json")), Encoder(tokenizer("word_bpe_49k.json"))
+    one.encode("some text of words")
+    assert one.tokenizer is other.tokenizer
+    assert one and not other
+
+
 def test_token_file_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 64)
     draw = random.Random(2)
